@@ -24,7 +24,19 @@ def carrier_performance(flights: DataFrame, k: int = 10, metric: str = "not_earl
     The default ``not_early`` counts a delay of zero or more, so the least
     punctual carriers rank first; ``on_time`` counts zero or less.
     """
-    rated = rate_by(known(flights, delay), ["carrier"], delay_flag(F.col(delay), metric))
+    return rank_carriers(carrier_counts(flights, metric, delay), k)
+
+
+def carrier_counts(flights: DataFrame, metric: str = "not_early", delay: str = "arr_delay") -> DataFrame:
+    """Per carrier: ``hits`` (flights counting for the metric) and ``total``
+    (flights with a known delay). Two sums, so it merges across batches."""
+    rows = known(flights, delay).select("carrier", delay_flag(F.col(delay), metric).alias("hit"))
+    return rows.groupBy("carrier").agg(F.sum("hit").alias("hits"), F.count(F.lit(1)).alias("total"))
+
+
+def rank_carriers(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k carriers with the highest hits / total, ties by carrier (null last)."""
+    rated = counts.select("carrier", ratio(F.col("hits"), F.col("total")).alias("performance"))
     return top_k(rated, [F.col("performance").desc(), F.col("carrier").asc_nulls_last()], k)
 
 
@@ -33,11 +45,20 @@ def carrier_on_time_rate(flights: DataFrame, k: int = 10) -> DataFrame:
     return carrier_performance(flights, k=k, metric="on_time")
 
 
-def _top_by_airport(flights: DataFrame, item: str, k: int, metric: str) -> DataFrame:
-    rows = known(flights, "dep_delay", "origin")
-    rated = rate_by(rows, ["origin", item], delay_flag(F.col("dep_delay"), metric))
+def airport_item_counts(flights: DataFrame, item: str, metric: str = "not_early") -> DataFrame:
+    """Per (origin, item): ``hits`` (departures counting for the metric) and
+    ``total`` (departures with a known delay); item is carrier or dest."""
+    rows = known(flights, "dep_delay", "origin").select(
+        "origin", item, delay_flag(F.col("dep_delay"), metric).alias("hit"))
+    return rows.groupBy("origin", item).agg(F.sum("hit").alias("hits"), F.count(F.lit(1)).alias("total"))
+
+
+def rank_airport_items(counts: DataFrame, item: str, k: int = 10) -> DataFrame:
+    """Each origin's k items with the highest hits / total, numbered 1..k."""
+    rated = counts.select(F.col("origin").alias("airport"), item,
+                          ratio(F.col("hits"), F.col("total")).alias("performance"))
     ranked = top_k_per_group(
-        rated.withColumnRenamed("origin", "airport"),
+        rated,
         ["airport"],
         [F.col("performance").desc(), F.col(item).asc_nulls_last()],
         k,
@@ -45,6 +66,10 @@ def _top_by_airport(flights: DataFrame, item: str, k: int, metric: str) -> DataF
     return ranked.select("airport", F.col("rank").cast("int"), item, "performance")
 
 
+def _top_by_airport(flights: DataFrame, item: str, k: int, metric: str) -> DataFrame:
+    return rank_airport_items(airport_item_counts(flights, item, metric), item, k)
+
+
 def top_carriers_by_airport(flights: DataFrame, k: int = 10, metric: str = "not_early") -> DataFrame:
     """For each origin airport, its k carriers with the highest share of
     departures not early, numbered 1..k (ties by carrier, null last).

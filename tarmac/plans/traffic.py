@@ -28,7 +28,11 @@ def airport_traffic(flights: DataFrame, k: int = 10, order_by: str = "airport")
     null last); ``order_by="flights"`` keeps the k busiest, ties by code.
     Cancelled and diverted flights count.
     """
-    counts = endpoint_counts(flights)
+    return rank_airports(endpoint_counts(flights), k, order_by)
+
+
+def rank_airports(counts: DataFrame, k: int = 10, order_by: str = "airport") -> DataFrame:
+    """The k rows of per-airport counts to keep (see ``airport_traffic``)."""
     if order_by == "airport":
         order = [F.col("airport").desc_nulls_last()]
     elif order_by == "flights":
@@ -84,6 +88,16 @@ def approx_airport_heavy_hitters(raw_flights: DataFrame, share: float = 0.05) ->
     return joined.where(F.col("flights") >= F.lit(share) * F.col("endpoints")).select("airport", "flights")
 
 
+def approx_distinct_tails_per_carrier(raw_flights: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per carrier: its rows with a tail number (exact) and an estimate of its
+    distinct aircraft (HyperLogLog++, relative standard deviation ``rsd``)."""
+    rows = raw_flights.where(F.col("carrier").isNotNull() & F.col("tail_num").isNotNull())
+    return rows.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("tail_num", rsd).cast("long").alias("aircraft"),
+    )
+
+
 def run_airport_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return airport_traffic(flights_table(spark, folder))
 
@@ -102,3 +116,7 @@ def run_daily_airport_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_approx_airport_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     return approx_airport_heavy_hitters(read_table(spark, folder, "ontime"))
+
+
+def run_approx_distinct_tails_per_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_distinct_tails_per_carrier(read_table(spark, folder, "ontime"))
