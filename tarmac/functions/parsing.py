@@ -30,10 +30,14 @@ CARRIER_CODE_PATTERN = r"^[A-Z0-9]{2}$"
 
 
 def parse_number(text) -> Column:
-    """Text to a finite double; unreadable or non-finite text gives null."""
+    """Text to a finite double; unreadable or non-finite text gives null.
+
+    The pattern admits only plain decimal text, so forms that a cast alone
+    would accept (NaN, Infinity, hexadecimal, a trailing d or f) give null.
+    The cast ignores the surrounding white space the pattern allows.
+    """
     c = as_column(text)
-    digits = F.regexp_extract(c, DECIMAL_PATTERN, 1)
-    value = F.when(digits != "", digits.try_cast("double"))
+    value = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
@@ -46,8 +50,7 @@ def whole_number(value) -> Column:
 def parse_whole(text) -> Column:
     """Text holding a whole number (such as an hhmm time) to an int, else null."""
     c = as_column(text)
-    digits = F.regexp_extract(c, WHOLE_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return F.when(c.rlike(WHOLE_PATTERN), c.try_cast("int"))
 
 
 def parse_date(text) -> Column:
