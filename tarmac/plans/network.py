@@ -61,9 +61,8 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-
                 break
         else:
             ranks = new
-    total = ranks.agg(F.sum("y").alias("s")).withColumn("_k", F.lit(1))
-    return ranks.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
-        F.col("node").alias("airport"), (F.col("y") / F.col("s")).alias("rank"))
+    total = ranks.agg(F.sum("y")).scalar()
+    return ranks.select(F.col("node").alias("airport"), (F.col("y") / total).alias("rank"))
 
 
 def flown_routes(flights: DataFrame) -> DataFrame:

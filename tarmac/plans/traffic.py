@@ -78,14 +78,14 @@ def approx_airport_heavy_hitters(raw_flights: DataFrame, share: float = 0.05) ->
     One pass over the flights: a partial aggregate per task whose state is one
     counter per airport seen (airport codes are a small, fixed set), merged
     after the shuffle; the total number of endpoints is the sum of those
-    counters, attached with a broadcast one-row join. The reported counts are
-    exact, which is within any tolerance asked of an approximate count.
+    counters, a scalar subquery over the same small result. The reported
+    counts are exact, which is within any tolerance asked of an approximate
+    count.
     """
     ends = explode_endpoints(raw_flights).where(F.col("airport").isNotNull())
     counts = count_by(ends, ["airport"], name="flights")
-    total = counts.agg(F.sum("flights").alias("endpoints")).withColumn("_k", F.lit(1))
-    joined = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    return joined.where(F.col("flights") >= F.lit(share) * F.col("endpoints")).select("airport", "flights")
+    total = counts.agg(F.sum("flights")).scalar()
+    return counts.where(F.col("flights") >= F.lit(share) * total)
 
 
 def approx_distinct_tails_per_carrier(raw_flights: DataFrame, rsd: float = 0.01) -> DataFrame:

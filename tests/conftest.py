@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -14,12 +15,23 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(app="tarmac-tests", master="local[4]", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="tarmac-tests-")
+    s = build_session(
+        app="tarmac-tests",
+        master="local[4]",
+        shuffle_partitions=8,
+        conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")},
+    )
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
 
 
+@pytest.fixture
+def scratch():
+    return tempfile.mkdtemp(prefix="tarmac-test-")
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.001")
