@@ -7,7 +7,7 @@ import pytest
 
 from tarmac.plans import sql_names
 
-MODULES = ["delays", "lines", "passengers", "punctuality", "quality", "traffic", "trips", "normalize"]
+MODULES = ["delays", "lines", "operations", "passengers", "punctuality", "quality", "traffic", "trips", "normalize"]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
