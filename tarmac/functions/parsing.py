@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import as_column
 
-# A finite decimal number such as "-3.00", "12", ".5" or "1e3", with optional
-# white space around it. Words like NaN, Infinity or N/A never match.
-DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
-
-# A whole number such as "0930", "930" or "2400", optional white space around it.
-WHOLE_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
+# Characters that a numeric cast accepts but plain decimal text never holds:
+# hexadecimal literals (0x1p3) and type suffixes (1.5d, 2f).
+NOT_DECIMAL_CHARS = "[xXdDfF]"
 
 # A calendar date written exactly as yyyy-MM-dd.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -32,13 +29,16 @@ CARRIER_CODE_PATTERN = r"^[A-Z0-9]{2}$"
 def parse_number(text) -> Column:
     """Text to a finite double; unreadable or non-finite text gives null.
 
-    The pattern admits only plain decimal text, so forms that a cast alone
-    would accept (NaN, Infinity, hexadecimal, a trailing d or f) give null.
-    The cast ignores the surrounding white space the pattern allows.
+    Accepts plain decimal text such as "-3.00", "12", ".5" or "1e3", with
+    white space around it. A cast alone would also accept NaN, Infinity,
+    hexadecimal and type-suffixed forms: non-finite results are dropped, and
+    text holding a hexadecimal or suffix letter is rejected. This costs a
+    cast and a one-character-class scan, several times cheaper than matching
+    a full decimal pattern.
     """
     c = as_column(text)
-    value = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    value = c.try_cast("double")
+    return F.when((F.abs(value) < F.lit(float("inf"))) & ~c.rlike(NOT_DECIMAL_CHARS), value)
 
 
 def whole_number(value) -> Column:
@@ -48,9 +48,9 @@ def whole_number(value) -> Column:
 
 
 def parse_whole(text) -> Column:
-    """Text holding a whole number (such as an hhmm time) to an int, else null."""
-    c = as_column(text)
-    return F.when(c.rlike(WHOLE_PATTERN), c.try_cast("int"))
+    """Text holding a whole number (such as an hhmm time, "0930" or "930")
+    to an int, white space around it ignored; anything else gives null."""
+    return as_column(text).try_cast("int")
 
 
 def parse_date(text) -> Column:
