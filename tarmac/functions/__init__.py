@@ -6,6 +6,8 @@ from tarmac.functions.columns import (
     month_number,
     ratio,
     row_to_item,
+    shift_date,
+    total_delay,
     trip_key,
 )
 from tarmac.functions.parsing import (
@@ -28,6 +30,8 @@ __all__ = [
     "parse_whole",
     "ratio",
     "row_to_item",
+    "shift_date",
+    "total_delay",
     "trip_key",
     "valid_airport",
     "valid_carrier",

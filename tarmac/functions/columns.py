@@ -29,6 +29,19 @@ def ratio(hits, total) -> Column:
     return F.try_divide(as_column(hits).cast("double"), as_column(total).cast("double"))
 
 
+def total_delay(*delays) -> Column:
+    """Sum of leg delays; null if any leg's delay is null."""
+    total = as_column(delays[0])
+    for d in delays[1:]:
+        total = total + as_column(d)
+    return total
+
+
+def shift_date(date, days: int) -> Column:
+    """The date ``days`` calendar days earlier (a negative count moves later)."""
+    return F.date_sub(as_column(date), days)
+
+
 def delay_flag(delay, metric: str = "not_early") -> Column:
     """1 when a delay counts as a hit for the metric, else 0; null stays null.
 

@@ -12,6 +12,12 @@ def top_k(df: DataFrame, order, k: int = 10) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def sort_by(df: DataFrame, order) -> DataFrame:
+    """A full sort by ``order`` (columns with their direction), a range
+    shuffle sampled from the data, so no task receives all rows."""
+    return df.orderBy(*order)
+
+
 def top_k_per_group(df: DataFrame, keys, order, k: int = 10, rank_name: str = "rank") -> DataFrame:
     """The first k rows of each group, numbered 1..k; ties never share a rank.
 

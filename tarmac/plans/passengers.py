@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import is_one, parse_number, parse_whole, whole_number
+from tarmac.operators import sort_by
 from tarmac.plans.normalize import flights_table
 from tarmac.sources.readers import read_table
 
 
-def airport_passengers(segments: DataFrame, endpoints: str = "origin") -> DataFrame:
-    """Passengers per airport, each row's figure truncated to a whole number
-    before it is added (12.9 counts as 12), largest first.
+def airport_passenger_totals(segments: DataFrame, endpoints: str = "origin") -> DataFrame:
+    """Passengers per airport (``airport, passengers``), unsorted, each row's
+    figure truncated to a whole number before it is added (12.9 counts as 12).
 
     ``endpoints="origin"`` credits only the origin, so an airport seen only as
     a destination is absent; ``"both"`` credits origin and destination.
@@ -32,8 +33,17 @@ def airport_passengers(segments: DataFrame, endpoints: str = "origin") -> DataFr
         )).alias("e")).select("e.airport", "e.w")
     else:
         raise ValueError(f"endpoints must be 'origin' or 'both', not {endpoints!r}")
-    totals = credited.groupBy("airport").agg(F.sum("w").cast("long").alias("passengers"))
-    return totals.orderBy(F.col("passengers").desc_nulls_last(), F.col("airport").asc_nulls_last())
+    return credited.groupBy("airport").agg(F.sum("w").cast("long").alias("passengers"))
+
+
+def largest_first(totals: DataFrame) -> DataFrame:
+    """Airport totals sorted largest first, ties by code, nulls last."""
+    return sort_by(totals, [F.col("passengers").desc_nulls_last(), F.col("airport").asc_nulls_last()])
+
+
+def airport_passengers(segments: DataFrame, endpoints: str = "origin") -> DataFrame:
+    """Passengers per airport, largest first (see ``airport_passenger_totals``)."""
+    return largest_first(airport_passenger_totals(segments, endpoints))
 
 
 def airport_passengers_both_ends(segments: DataFrame) -> DataFrame:

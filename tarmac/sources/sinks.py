@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import ranked_list
+
 VERSION_PREFIX = "v="
 
 
@@ -100,6 +102,13 @@ def upsert_keep_min(df: DataFrame, table: str, keys: Iterable[str], score: str,
     return write_version(merged, table)
 
 
+def upsert_ranked_lists(ranked: DataFrame, table: str, key: str, item: str, name: str,
+                        rank: str = "rank") -> int:
+    """Stores one row per ``key`` holding its ranked ``item`` values as the
+    array ``name``, in rank order, replacing the stored row of that key."""
+    return upsert_by_key(ranked_list(ranked, key, item, rank=rank, name=name), table, [key])
+
+
 def seed_keyed(df: DataFrame, table: str, prior: str | None = None) -> int | None:
     """Writes ``df`` as the first version of a keyed table if the table has no
     committed version yet (rows marked ``prior`` when a name is given)."""
@@ -111,7 +120,10 @@ def seed_keyed(df: DataFrame, table: str, prior: str | None = None) -> int | Non
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
-    """Replaces a CSV folder, with header, by the whole of ``df``."""
+    """Replaces a CSV folder, with header, by the whole of ``df``.
+
+    Written as one file so that a sorted result keeps its order; meant for
+    published results of bounded size, such as a top-k list."""
     (df.coalesce(1).write.mode("overwrite").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 

@@ -27,15 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.functions import parse_number, parse_whole, whole_number
+from tarmac.functions import parse_number, parse_whole
 from tarmac.plans.delays import route_delay_sums, route_means
 from tarmac.plans.lines import interval_line_count
 from tarmac.plans.normalize import normalize_flights
+from tarmac.plans.passengers import airport_passenger_totals, largest_first
 from tarmac.plans.punctuality import airport_item_counts, carrier_counts, rank_airport_items, rank_carriers
 from tarmac.plans.quality import identity_columns
 from tarmac.plans.traffic import endpoint_counts, rank_airports
 from tarmac.plans.trips import as_trips, best_legs, pair_legs, trip_legs
-from tarmac.operators import ranked_list
 from tarmac.sources.readers import read_flight_files, read_line_files, read_new_line_files, read_segment_files
 from tarmac.sources.sinks import (
     print_result,
@@ -43,14 +43,24 @@ from tarmac.sources.sinks import (
     seed_keyed,
     upsert_by_key,
     upsert_keep_min,
+    upsert_ranked_lists,
     write_csv_snapshot,
 )
 
 BatchSink = Callable[[DataFrame, int], None]
 
 
-def _start(df: DataFrame, process: BatchSink, checkpoint: str, output_mode: str,
-           trigger: str | None, name: str | None) -> StreamingQuery:
+def on_batch(df: DataFrame, process: BatchSink, checkpoint: str, output_mode: str = "complete",
+             trigger: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Starts ``df`` as a stream whose every trigger's output is handed, as a
+    batch DataFrame, to ``process(batch, batch_id)``.
+
+    With ``output_mode="complete"`` the batch is the whole running result of
+    a streaming aggregate; with ``"append"`` or ``"update"`` it is what the
+    trigger added or changed. ``trigger`` is a processing-time interval such
+    as ``"10 seconds"``, ``"available_now"`` (process what has landed, then
+    stop), or None (start the next trigger as soon as one ends).
+    """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(process)
     if name:
         writer = writer.queryName(name)
@@ -76,7 +86,7 @@ def airport_traffic_job(spark: SparkSession, landing: str, snapshot: str, checkp
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_csv_snapshot(rank_airports(batch, k, order_by), snapshot)
 
-    return _start(counts, publish, checkpoint, "complete", trigger, "airport_traffic")
+    return on_batch(counts, publish, checkpoint, "complete", trigger, "airport_traffic")
 
 
 def carrier_performance_job(spark: SparkSession, landing: str, snapshot: str, checkpoint: str,
@@ -90,7 +100,7 @@ def carrier_performance_job(spark: SparkSession, landing: str, snapshot: str, ch
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_csv_snapshot(rank_carriers(batch, k), snapshot)
 
-    return _start(counts, publish, checkpoint, "complete", trigger, "carrier_performance")
+    return on_batch(counts, publish, checkpoint, "complete", trigger, "carrier_performance")
 
 
 def _top_items_job(spark, landing, table, checkpoint, item, list_name, k, metric, trigger, max_files):
@@ -98,10 +108,9 @@ def _top_items_job(spark, landing, table, checkpoint, item, list_name, k, metric
     counts = airport_item_counts(flights, item, metric)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_airport_items(batch, item, k)
-        upsert_by_key(ranked_list(ranked, "airport", item, name=list_name), table, ["airport"])
+        upsert_ranked_lists(rank_airport_items(batch, item, k), table, "airport", item, list_name)
 
-    return _start(counts, publish, checkpoint, "complete", trigger, list_name)
+    return on_batch(counts, publish, checkpoint, "complete", trigger, list_name)
 
 
 def top_carriers_by_airport_job(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -141,7 +150,7 @@ def route_mean_delay_job(spark: SparkSession, landing: str, table: str, checkpoi
     def publish(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(route_means(batch), table, ["trip"])
 
-    return _start(sums, publish, checkpoint, "complete", trigger, "route_mean_delay")
+    return on_batch(sums, publish, checkpoint, "complete", trigger, "route_mean_delay")
 
 
 def airport_passengers_job(spark: SparkSession, landing: str, checkpoint: str,
@@ -152,20 +161,13 @@ def airport_passengers_job(spark: SparkSession, landing: str, checkpoint: str,
     figure truncated first; prints (or hands to ``sink``) the whole current
     result, largest first, after each trigger."""
     segments = read_segment_files(spark, landing, True, max_files_per_trigger)
-    whole = whole_number(parse_number(F.col("passengers")))
-    if endpoints == "origin":
-        credited = segments.select(F.col("origin").alias("airport"), whole.alias("w"))
-    else:
-        credited = segments.select(F.explode(F.array(
-            F.struct(F.col("origin").alias("airport"), whole.alias("w")),
-            F.struct(F.col("dest").alias("airport"), whole.alias("w")))).alias("e")).select("e.airport", "e.w")
-    totals = credited.groupBy("airport").agg(F.sum("w").cast("long").alias("passengers"))
+    totals = airport_passenger_totals(segments, endpoints)
     out = sink or printing_sink()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out(batch.orderBy(F.col("passengers").desc_nulls_last(), F.col("airport").asc_nulls_last()), batch_id)
+        out(largest_first(batch), batch_id)
 
-    return _start(totals, publish, checkpoint, "complete", trigger, "airport_passengers")
+    return on_batch(totals, publish, checkpoint, "complete", trigger, "airport_passengers")
 
 
 def line_frequency_job(spark: SparkSession, landing: str, checkpoint: str,
@@ -176,7 +178,7 @@ def line_frequency_job(spark: SparkSession, landing: str, checkpoint: str,
     lines = read_line_files(spark, landing, True, max_files_per_trigger)
     counts = lines.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
     out = sink or printing_sink()
-    return _start(counts, lambda b, i: out(b, i), checkpoint, "complete", trigger, "line_frequency")
+    return on_batch(counts, lambda b, i: out(b, i), checkpoint, "complete", trigger, "line_frequency")
 
 
 def interval_line_count_job(spark: SparkSession, landing: str, checkpoint: str,
@@ -194,7 +196,7 @@ def interval_line_count_job(spark: SparkSession, landing: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         out(interval_line_count(batch, interval), batch_id)
 
-    return _start(lines, publish, checkpoint, "append", trigger or interval, "interval_line_count")
+    return on_batch(lines, publish, checkpoint, "append", trigger or interval, "interval_line_count")
 
 
 def stored_trip_items(trip_items: DataFrame) -> DataFrame:
@@ -231,7 +233,35 @@ def best_two_leg_trip_job(spark: SparkSession, landing: str, table: str, checkpo
         second = batch.where((F.col("origin") == via) & (F.col("dest") == end) & (F.col("half") == "pm"))
         upsert_keep_min(as_trips(pair_legs(first, second, gap_days)), table, ["trip"], "total_delay")
 
-    return _start(best, publish, checkpoint, "complete", trigger, "best_two_leg_trip")
+    return on_batch(best, publish, checkpoint, "complete", trigger, "best_two_leg_trip")
+
+
+def two_leg_connections_job(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                            start: str, via: str, end: str, gap_days: int = 2, cutoff: int = 1200,
+                            trigger: str | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Appends to ``output`` (Parquet) every qualifying (first leg, second
+    leg) pair of one route as soon as both legs have landed, in either order.
+
+    A stream-stream inner join on (connecting airport, shifted date): each
+    side keeps its legs in the state store, so a leg arriving in a later file
+    still finds its partners. State holds only the legs of the route's two
+    directed segments. No watermark is set, so no late leg is dropped.
+    """
+    if not (start and via and end):
+        raise ValueError("start, via and end airports are required")
+    flights = normalize_flights(read_flight_files(spark, landing, True, max_files_per_trigger))
+    legs = trip_legs(flights, cutoff)
+    first = legs.where((F.col("origin") == start) & (F.col("dest") == via) & (F.col("half") == "am"))
+    second = legs.where((F.col("origin") == via) & (F.col("dest") == end) & (F.col("half") == "pm"))
+    pairs = as_trips(pair_legs(first, second, gap_days))
+    writer = (pairs.writeStream.outputMode("append").format("parquet").option("path", output)
+              .option("checkpointLocation", checkpoint).queryName("two_leg_connections"))
+    if trigger == "available_now":
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
 def read_trip_store(spark: SparkSession, table: str) -> DataFrame:
@@ -286,7 +316,7 @@ def windowed_route_delay_job(spark: SparkSession, landing: str, table: str, chec
                                    (F.col("s") / F.col("flights")).alias("mean_delay")),
                       table, ["origin", "dest", "window_start"])
 
-    return _start(sums, publish, checkpoint, "update", trigger, "windowed_route_delay")
+    return on_batch(sums, publish, checkpoint, "update", trigger, "windowed_route_delay")
 
 
 def event_time_weekly_airport_traffic(spark: SparkSession, landing: str, output: str, checkpoint: str,

@@ -8,6 +8,7 @@ import time
 from handmade import FLIGHTS, rows_by_number, write_flights
 from tarmac.plans.normalize import normalize_flights
 from tarmac.plans.traffic import airport_traffic
+from tarmac.plans.trips import two_leg_connections
 from tarmac.sources.readers import read_flight_files, read_new_line_files
 from tarmac.sources.sinks import read_keyed
 from tarmac.streaming import jobs
@@ -85,3 +86,22 @@ def test_new_lines_skip_files_older_than_start(spark, scratch):
     q.awaitTermination()
     got = sorted((r.value, r.source_file) for r in spark.table("new_lines").collect())
     assert got == [("", "new.txt"), ("new.txt line", "new.txt")]
+
+
+def test_connections_job_pairs_legs_in_either_order(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "pairs", "ckpt"))
+
+    def run():
+        jobs.two_leg_connections_job(spark, landing, out, ckpt, "AAA", "BBB", "CCC",
+                                     trigger="available_now").awaitTermination()
+        if not os.path.exists(out):
+            return []
+        return sorted((r.trip, r.total_delay) for r in spark.read.parquet(out).collect())
+
+    land(landing, "5.csv", [5], 1)
+    assert run() == []
+    land(landing, "1.csv", [1], 2)
+    assert run() == [("AAA,BBB,CCC,2008-02-28", 5)]
+    land(landing, "rest.csv", [r[0] for r in FLIGHTS if r[0] not in (1, 5)], 3)
+    batch = two_leg_connections(normalize_flights(read_flight_files(spark, landing)), "AAA", "BBB", "CCC")
+    assert run() == sorted((r.trip, r.total_delay) for r in batch.collect())
