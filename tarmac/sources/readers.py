@@ -27,6 +27,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, parts: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over ``parts`` tasks (default: the cores of
+    the cluster) when its scan has fewer splits than that, else unchanged.
+
+    For whole-row work such as grouping by every field, where a few large
+    input files would otherwise leave most cores idle. A round-robin spread
+    keeps the map-side combine of a later aggregate, so a record repeated
+    very many times still never gathers in one task. Large inputs already
+    have more splits than cores and are not shuffled.
+    """
+    parts = parts or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parts:
+        return df.repartition(parts)
+    return df
+
+
 def _relative_path(path_col, root: str | None):
     """A file path made relative to the landing folder, so records keep the
     name they were delivered under wherever the folder is mounted."""
