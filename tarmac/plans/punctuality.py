@@ -94,6 +94,38 @@ def carrier_route_performance(flights: DataFrame, metric: str = "not_early") ->
                    total_name="flights").select("carrier", "origin", "dest", "flights", "performance")
 
 
+def top_carriers_by_route(flights: DataFrame, k: int = 10, metric: str = "not_early") -> DataFrame:
+    """For each directed route, its k carriers with the highest share of
+    flights (known arrival delay) not arriving early, numbered 1..k; ties by
+    carrier, null last. Routes with a null end are left out.
+
+    The share is aggregated per (carrier, route) first, so the ranking window
+    sees one row per carrier of a route, never the route's flights.
+    """
+    rated = carrier_route_performance(flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull()),
+                                      metric)
+    ranked = top_k_per_group(rated, ["origin", "dest"],
+                             [F.col("performance").desc(), F.col("carrier").asc_nulls_last()], k)
+    return ranked.select("origin", "dest", F.col("rank").cast("int"), "carrier", "flights", "performance")
+
+
+def weekday_arrival_performance(flights: DataFrame, metric: str = "on_time") -> DataFrame:
+    """Days of the week ranked by arrival punctuality.
+
+    Per ISO day of week of the flight date (1 is Monday): flights with a
+    known arrival delay, the share of them on time or early (``metric``
+    ``"on_time"``; ``"not_early"`` counts zero or more), and the rank, best
+    first, ties by day. The ranking window sees seven rows.
+    """
+    rows = known(flights, "arr_delay", "flight_date").select(
+        ((F.dayofweek("flight_date") + 5) % 7 + 1).alias("day_of_week"),
+        delay_flag(F.col("arr_delay"), metric).alias("hit"))
+    rated = rate_by(rows, ["day_of_week"], F.col("hit"), total_name="flights")
+    order = Window.orderBy(F.col("performance").desc(), F.col("day_of_week"))
+    return rated.select(F.col("day_of_week").cast("int"), "flights", "performance",
+                        F.row_number().over(order).cast("int").alias("rank"))
+
+
 def hourly_departure_punctuality(flights: DataFrame, late_minutes: float = 15) -> DataFrame:
     """Per origin and scheduled departure hour, the share of departures at least
     ``late_minutes`` late. ``crs_dep_time`` must read as 0..2400; 2400 is hour 0."""
@@ -189,6 +221,14 @@ def run_carrier_route_performance(spark: SparkSession, folder: str) -> DataFrame
     return carrier_route_performance(flights_table(spark, folder))
 
 
+def run_top_carriers_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    return top_carriers_by_route(flights_table(spark, folder))
+
+
+def run_weekday_arrival_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return weekday_arrival_performance(flights_table(spark, folder))
+
+
 def run_hourly_departure_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_departure_punctuality(flights_table(spark, folder, extra=["crs_dep_time"]))
 

@@ -8,7 +8,7 @@ per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators import count_by, explode_endpoints, top_k
@@ -47,6 +47,42 @@ def busiest_airports(flights: DataFrame, k: int = 10) -> DataFrame:
     return airport_traffic(flights, k=k, order_by="flights")
 
 
+def airport_popularity_zipf(flights: DataFrame) -> DataFrame:
+    """How closely airport popularity follows a power law (Zipf's law).
+
+    Airports (non-null codes) are ranked by departures plus arrivals, busiest
+    first; airports with equal counts share the mean of their ranks. A
+    least-squares line is fitted to ln(flights) against ln(rank): one row with
+    ``airports`` ranked, ``exponent`` (minus the slope), ``intercept`` and
+    ``r_squared``. The fit is null for fewer than two distinct ranks.
+
+    Airports with equal counts are equal points, so the fit runs over the
+    histogram of counts (count value, airports having it) with weights. Its
+    one global window runs over the distinct count values, at most one row
+    per airport; the fit itself is a single distributed aggregate.
+    """
+    counts = endpoint_counts(flights).where(F.col("airport").isNotNull())
+    hist = counts.groupBy("flights").agg(F.count(F.lit(1)).alias("k"))
+    busier = Window.orderBy(F.col("flights").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    mean_rank = F.coalesce(F.sum("k").over(busier), F.lit(0)) + (F.col("k") + 1) / 2
+    pts = hist.select("k", F.ln(mean_rank).alias("x"), F.ln("flights").alias("y"))
+    k, x, y = F.col("k"), F.col("x"), F.col("y")
+    s = pts.agg(F.sum(k).alias("n"), F.sum(k * x).alias("sx"), F.sum(k * y).alias("sy"),
+                F.sum(k * x * x).alias("sxx"), F.sum(k * y * y).alias("syy"), F.sum(k * x * y).alias("sxy"))
+    n = F.col("n")
+    var_x = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    var_y = n * F.col("syy") - F.col("sy") * F.col("sy")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    slope = F.when(var_x > 0, cov / var_x)
+    r2 = F.when(var_x > 0, F.when(var_y > 0, cov * cov / (var_x * var_y)).otherwise(F.lit(1.0)))
+    return s.select(
+        F.coalesce(n, F.lit(0)).cast("long").alias("airports"),
+        (-slope).alias("exponent"),
+        ((F.col("sy") - slope * F.col("sx")) / n).alias("intercept"),
+        r2.alias("r_squared"),
+    )
+
+
 def route_traffic(flights: DataFrame) -> DataFrame:
     """Flight records per directed route; nulls are their own codes."""
     return count_by(flights, ["origin", "dest"], name="flights")
@@ -106,6 +142,10 @@ def run_busiest_airports(spark: SparkSession, folder: str) -> DataFrame:
     return busiest_airports(flights_table(spark, folder))
 
 
+def run_airport_popularity_zipf(spark: SparkSession, folder: str) -> DataFrame:
+    return airport_popularity_zipf(flights_table(spark, folder))
+
+
 def run_route_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return route_traffic(flights_table(spark, folder))
 
