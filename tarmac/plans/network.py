@@ -27,7 +27,7 @@ def route_weights(flights: DataFrame) -> DataFrame:
 
 
 def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                     max_iter: int = 300, check_every: int = 5) -> DataFrame:
+                     max_iter: int = 300, check_every: int = 10) -> DataFrame:
     """PageRank of airports, each route weighted by its flight records.
 
     rank(b) = (1-d)/N + d * (sum_a rank(a) w(a,b) / W(a) + D/N), where D is the
