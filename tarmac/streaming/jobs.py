@@ -35,7 +35,7 @@ from tarmac.plans.passengers import airport_passenger_totals, largest_first
 from tarmac.plans.punctuality import airport_item_counts, carrier_counts, rank_airport_items, rank_carriers
 from tarmac.plans.quality import identity_columns
 from tarmac.plans.traffic import endpoint_counts, rank_airports
-from tarmac.plans.trips import as_trips, best_legs, pair_legs, trip_legs
+from tarmac.plans.trips import as_trips, best_legs, pair_legs, route_legs, trip_legs
 from tarmac.sources.readers import read_flight_files, read_line_files, read_new_line_files, read_segment_files
 from tarmac.sources.sinks import (
     print_result,
@@ -223,10 +223,7 @@ def best_two_leg_trip_job(spark: SparkSession, landing: str, table: str, checkpo
     if prior is not None:
         seed_keyed(prior, table, prior="prior")
     flights = normalize_flights(read_flight_files(spark, landing, True, max_files_per_trigger))
-    legs = trip_legs(flights, cutoff).where(
-        ((F.col("origin") == start) & (F.col("dest") == via) & (F.col("half") == "am"))
-        | ((F.col("origin") == via) & (F.col("dest") == end) & (F.col("half") == "pm")))
-    best = best_legs(legs)
+    best = best_legs(route_legs(flights, start, via, end, cutoff))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         first = batch.where((F.col("origin") == start) & (F.col("dest") == via) & (F.col("half") == "am"))

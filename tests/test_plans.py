@@ -35,8 +35,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
     text = plan_text(traffic.run_airport_traffic(spark, sf001))
     assert "ReadSchema: struct<origin:string,dest:string>" in text
-    route = plan_text(trips.best_two_leg_trip(
-        trips.flights_table(spark, sf001), "AAA", "BBB", "CCC"))
+    route = plan_text(trips.route_legs(trips.flights_table(spark, sf001), "AAA", "BBB", "CCC"))
     assert "PushedFilters" in route and "In(origin" in route or "EqualTo(origin" in route
 
 
