@@ -20,9 +20,15 @@ def line_frequency(lines: DataFrame) -> DataFrame:
     return count_by(lines, ["value"], name="n")
 
 
+def rank_lines(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k rows of per-line counts (``value, n``) with the highest counts,
+    ties by value in code-point order."""
+    return top_k(counts, [F.col("n").desc(), F.col("value").asc()], k)
+
+
 def top_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent lines, ties by value in code-point order."""
-    return top_k(line_frequency(lines), [F.col("n").desc(), F.col("value").asc()], k)
+    return rank_lines(line_frequency(lines), k)
 
 
 def interval_line_count(lines: DataFrame, interval: str = "10 seconds",

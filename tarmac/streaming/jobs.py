@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions import parse_number, parse_whole
 from tarmac.plans.delays import route_delay_sums, route_means
-from tarmac.plans.lines import interval_line_count
+from tarmac.plans.lines import interval_line_count, line_frequency, rank_lines
 from tarmac.plans.normalize import normalize_flights
 from tarmac.plans.passengers import airport_passenger_totals, largest_first
 from tarmac.plans.punctuality import airport_item_counts, carrier_counts, rank_airport_items, rank_carriers
@@ -175,10 +175,28 @@ def line_frequency_job(spark: SparkSession, landing: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running count of every distinct whole line of the text files landed so
     far, printed (or handed to ``sink``) after each trigger."""
-    lines = read_line_files(spark, landing, True, max_files_per_trigger)
-    counts = lines.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    counts = line_frequency(read_line_files(spark, landing, True, max_files_per_trigger))
     out = sink or printing_sink()
-    return on_batch(counts, lambda b, i: out(b, i), checkpoint, "complete", trigger, "line_frequency")
+    return on_batch(counts, out, checkpoint, "complete", trigger, "line_frequency")
+
+
+def top_lines_job(spark: SparkSession, landing: str, checkpoint: str, k: int = 10,
+                  sink: BatchSink | None = None, trigger: str | None = None,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The k most frequent whole lines of the text files landed so far,
+    republished (printed, or handed to ``sink``) after each trigger.
+
+    The running count per distinct line is the streaming state; the ranking
+    runs on each trigger's complete result, where each task keeps only its
+    k best rows before they are merged.
+    """
+    counts = line_frequency(read_line_files(spark, landing, True, max_files_per_trigger))
+    out = sink or printing_sink()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        out(rank_lines(batch, k), batch_id)
+
+    return on_batch(counts, publish, checkpoint, "complete", trigger, "top_lines")
 
 
 def interval_line_count_job(spark: SparkSession, landing: str, checkpoint: str,

@@ -105,3 +105,24 @@ def test_connections_job_pairs_legs_in_either_order(spark, scratch):
     land(landing, "rest.csv", [r[0] for r in FLIGHTS if r[0] not in (1, 5)], 3)
     batch = two_leg_connections(normalize_flights(read_flight_files(spark, landing)), "AAA", "BBB", "CCC")
     assert run() == sorted((r.trip, r.total_delay) for r in batch.collect())
+
+
+def test_top_lines_job_equals_batch_after_each_landing(spark, scratch):
+    from tarmac.plans.lines import top_lines
+    from tarmac.sources.readers import read_line_files
+
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("lines", "top", "ckpt"))
+    os.makedirs(landing)
+    published = {}
+
+    def sink(df, batch_id):
+        published["rows"] = [tuple(r) for r in df.collect()]
+
+    texts = {"a.txt": "x\ny\nx\n\n", "b.txt": "y\ny\nz\n", "c.txt": "z\nz\nz\nw\n"}
+    for i, (name, text) in enumerate(texts.items()):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            f.write(text)
+        jobs.top_lines_job(spark, landing, ckpt, k=2, sink=sink, trigger="available_now").awaitTermination()
+        batch = top_lines(read_line_files(spark, landing), k=2)
+        assert published["rows"] == [tuple(r) for r in batch.collect()]
+    assert published["rows"] == [("z", 4), ("y", 3)]
