@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(app: str = "tarmac", master: str | None = None,
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on, UTC time and no web UI."""
+    """A session with adaptive execution on, UTC time and no web UI.
+
+    Checkpoint files of this session are removed by Spark once the
+    DataFrames that use them are garbage collected, so iterative jobs in a
+    long-lived session do not fill the shared checkpoint folder.
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -25,6 +30,7 @@ def build_session(app: str = "tarmac", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
