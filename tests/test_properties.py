@@ -22,3 +22,14 @@ def test_rotation_breaks_independent_of_partitioning(spark, sf001):
     base = sorted(map(tuple, aircraft_rotation_breaks(flights).collect()))
     shuffled = flights.repartition(3, F.rand(seed=3))
     assert sorted(map(tuple, aircraft_rotation_breaks(shuffled).collect())) == base
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from tarmac.sources.readers import spread
+
+    narrow = spark.range(1000).coalesce(1)
+    widened = spread(narrow, 4)
+    assert widened.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in widened.collect()) == list(range(1000))
+    wide = spark.range(1000).repartition(6)
+    assert spread(wide, 4) is wide
