@@ -8,6 +8,7 @@ from tarmac.sources.sinks import (
     seed_keyed,
     upsert_by_key,
     upsert_keep_min,
+    upsert_ranked_lists,
     write_csv_snapshot,
 )
 
@@ -63,3 +64,15 @@ def test_csv_snapshot_keeps_spaces(spark, scratch):
     write_csv_snapshot(spark.createDataFrame([(" A1", 1), ("B2 ", 2)], "airport string, n bigint"), path)
     back = spark.read.schema("airport string, n bigint").option("header", True).csv(path)
     assert rows(back, "airport", "n") == [(" A1", 1), ("B2 ", 2)]
+
+
+def test_ranked_lists_hold_items_in_rank_order(spark, scratch):
+    table = os.path.join(scratch, "lists")
+    ranked = spark.createDataFrame(
+        [("AAA", 2, "UA"), ("AAA", 1, "DL"), ("AAA", 3, "AA"), ("BBB", 1, "WN")],
+        "airport string, rank int, carrier string")
+    upsert_ranked_lists(ranked, table, "airport", "carrier", "top_carriers")
+    upsert_ranked_lists(spark.createDataFrame([("BBB", 1, "B6")], "airport string, rank int, carrier string"),
+                        table, "airport", "carrier", "top_carriers")
+    got = {r.airport: list(r.top_carriers) for r in read_keyed(spark, table).collect()}
+    assert got == {"AAA": ["DL", "UA", "AA"], "BBB": ["B6"]}
