@@ -20,6 +20,12 @@ def build_session(app: str = "tarmac", master: str | None = None,
     Checkpoint files of this session are removed by Spark once the
     DataFrames that use them are garbage collected, so iterative jobs in a
     long-lived session do not fill the shared checkpoint folder.
+
+    Streaming state lives in RocksDB on each executor's disk rather than in
+    its heap, with changes logged to the job's checkpoint, so state that
+    grows with the input (distinct lines, record identities seen) does not
+    exhaust executor memory, and a lost executor's state is rebuilt from the
+    checkpoint.
     """
     b = SparkSession.builder.appName(app)
     if master:
@@ -31,6 +37,9 @@ def build_session(app: str = "tarmac", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
