@@ -1,149 +1,115 @@
-"""Byte-level BPE encoding and decoding inside Spark expressions.
+"""Byte-level BPE encoding and decoding.
 
-While a word is encoded, each of its tokens is one character of a string: bytes
-are U+0000 to U+00FF, merged tokens follow in the order of their ranks. The
-smallest character that a neighbouring pair can become is then the next merge, and
-``replace`` applies it to the whole word. Ranks come as a literal map, cut into
-many small ones because Spark searches a map from end to end.
+A word starts as its bytes; again and again the neighbouring pair with the lowest
+rank merges, until none can. Each distinct word is folded once in a Python process
+and its ids are then reused, so the cost follows the vocabulary of the texts, not
+their length. Decoding puts the tokens' byte strings together.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
+from array import array
+from functools import lru_cache
 
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.sources.readers import read_table
 
-#: The characters of the Unicode property White_Space.
-SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
-         rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-SURROGATES = 0xD800, 0x800
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+NO_RANK = 1 << 60
+MOST_WORDS = 1_000_000
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and ids of a rank file: base64 and a number on each line."""
-    with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+class BytePairs:
+    """Encoder and decoder for a rank file: base64 tokens and their ids."""
+
+    def __init__(self, rank_file: str, split: str = SPLIT):
+        with open(rank_file, "rb") as f:
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.pieces = {rank: token for token, rank in self.ranks.items()}
+        self.split = regex.compile(split)
+        self.known: dict[str, bytes] = {}
+
+    def _merge(self, data: bytes) -> list[int]:
+        """Ids of one word, which may be of any length: the ranks of all pairs
+        are kept, and a merge changes only the two beside it."""
+        ranks = self.ranks
+        if data in ranks:
+            return [ranks[data]]
+        parts = [data[i:i + 1] for i in range(len(data))]
+        pairs = [ranks.get(a + b, NO_RANK) for a, b in zip(parts, parts[1:])]
+        while pairs and (lowest := min(pairs)) != NO_RANK:
+            i = pairs.index(lowest)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], NO_RANK)
+            if i < len(pairs):
+                pairs[i] = ranks.get(parts[i] + parts[i + 1], NO_RANK)
+        return [ranks[p] for p in parts]
+
+    def _word(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            if len(self.known) >= MOST_WORDS:
+                self.known.clear()
+            ids = self.known[word] = array("i", self._merge(word.encode("utf-8", "replace"))).tobytes()
+        return ids
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Token ids of a whole text; none for a null or empty one."""
+        get = self.known.get
+        return np.frombuffer(b"".join([get(w) or self._word(w) for w in self.split.findall(text or "")]), np.int32)
+
+    def decode(self, ids) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, ids.tolist()))
+
+
+@lru_cache(maxsize=2)
+def byte_pairs(rank_file: str) -> BytePairs:
+    """One encoder for each rank file and Python process."""
+    return BytePairs(rank_file)
 
 
-def _letter(token: bytes, rank: int) -> str:
-    if len(token) == 1:
-        return token.decode("latin-1")
-    code = 256 + rank
-    return chr(code if code < SURROGATES[0] else code + SURROGATES[1])
+def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``docs`` with ``ids``, the tokens of the whole text; special strings in
+    a text are ordinary text. Null and empty texts have no tokens."""
 
+    @F.pandas_udf("array<int>")
+    def ids(texts: pd.Series) -> pd.Series:
+        encode = byte_pairs(rank_file).encode
+        return pd.Series([encode(t) for t in texts], dtype="object")
 
-def _literal_map(entries: dict[str, str]):
-    """A lookup in a literal map of ``entries``, by buckets of one or two."""
-    size = 1 << max(1, len(entries)).bit_length()
-    buckets: list[dict[str, str]] = [{} for _ in range(size)]
-    for key, value in entries.items():
-        buckets[xxhash.xxh64_intdigest(key.encode(), 42) & (size - 1)][key] = value
-    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")
-    return lambda key: F.get(table, F.xxhash64(key).bitwiseAND(F.lit(size - 1)).cast("int"))[key]
+    return docs.select("*", ids("text").alias("ids"))
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def decoded(tokens: DataFrame, rank_file: str) -> DataFrame:
+    """``tokens`` with ``decoded``, the bytes that its column ``ids`` stands for."""
 
+    @F.pandas_udf("binary")
+    def content(ids: pd.Series) -> pd.Series:
+        decode = byte_pairs(rank_file).decode
+        return pd.Series([decode(i) for i in ids], dtype="object")
 
-class BytePairs:
-    """Encoder and decoder for one rank file."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        letters = {token: _letter(token, rank) for token, rank in ranks.items()}
-        merges = {letters[t[:i]] + letters[t[i:]]: letter for t, letter in letters.items()
-                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
-        self.merge = _literal_map(merges)
-        self.words: dict[str, str] = {}
-        for token, letter in letters.items():
-            try:
-                self.words[token.decode("utf-8")] = letter
-            except UnicodeDecodeError:
-                continue  # part of a character, never a word of its own
-        self.byte_ids = [ranks[bytes([b])] for b in range(256)]
-        by_id = {rank: token.hex() for token, rank in ranks.items()}
-        self.hex = ",".join(by_id.get(i, "") for i in range(max(by_id) + 1))
-
-    def _fold(self, word: Column) -> Column:
-        """The letters of ``word``'s tokens: the lowest-ranked merge first,
-        until no pair can merge."""
-        start = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-
-        def best(letters: Column) -> Column:
-            return F.array_min(F.zip_with(letters, F.slice(letters, 2, F.size(letters)), lambda a, b: _with(
-                F.concat(a, b), lambda pair: _with(self.merge(pair), lambda to: F.when(
-                    to.isNotNull(), F.struct(to.alias("to"), pair.alias("pair")))))))
-
-        def step(now: Column, _: Column) -> Column:
-            merged = _with(_with(F.split(now["s"], ""), best), lambda m: F.when(m.isNull(), F.struct(
-                now["s"].alias("s"), F.lit(False).alias("open"))).otherwise(F.struct(
-                    F.replace(now["s"], m["pair"], m["to"]).alias("s"), F.lit(True).alias("open"))))
-            return F.when(now["open"], merged).otherwise(now)
-
-        return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), F.struct(
-            start.alias("s"), F.lit(True).alias("open")), step, lambda done: done["s"])
-
-    def learn_words(self, docs: DataFrame, sample_docs: int = 4000, most_words: int = 150_000) -> None:
-        """Encode the most frequent words once and keep them as literals.
-
-        They are counted on a sample of about ``sample_docs`` documents. Other
-        words are encoded where they stand, so this changes speed, not results.
-        """
-        rate = sample_docs / max(docs.count(), 1)
-        draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-        words = docs.where(draw < rate).select(F.explode(F.regexp_extract_all("text", F.lit(SPLIT), F.lit(0))).alias("w"))
-        often = words.groupBy("w").count().where(F.col("count") > 1).orderBy(
-            F.col("count").desc(), "w").limit(most_words)
-        self.words = dict(often.select("w", self._fold(F.col("w"))).collect()) | self.words
-
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``token_letters``: one character for each token of the
-        whole text. Null and empty texts have none."""
-        known = _literal_map(self.words)
-        words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT), F.lit(0))
-        return docs.select("*", F.array_join(F.transform(
-            words, lambda w: F.coalesce(known(w), self._fold(w))), "").alias("token_letters"))
-
-    def ids(self, letters: Column) -> Column:
-        """Token ids of ``token_letters``."""
-        first, gap = SURROGATES
-        of_byte = F.array(*map(F.lit, self.byte_ids))
-        number = lambda code: F.when(code < 256, F.get(of_byte, code)).when(
-            code < first, code - 256).otherwise(code - 256 - gap)
-        return F.when(letters == "", F.array().cast("array<int>")).otherwise(
-            F.transform(F.split(letters, ""), lambda c: _with(F.ascii(c), number)))
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that token ids stand for, put together in order."""
-        pieces = F.split(F.lit(self.hex), ",")
-        return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""))
+    return tokens.select("*", content("ids").alias("decoded"))
 
 
-def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id, n_tokens, ids, decoded`` of every document's whole text.
-
-    Null texts count as empty: no tokens and no bytes. A single word of very
-    many letters takes time with the square of its length.
-    """
-    pairs = BytePairs(read_ranks(rank_file))
-    pairs.learn_words(docs)
-    letters = pairs.encode(docs.select("doc_id", "text"))
-    numbered = letters.select("doc_id", F.length("token_letters").cast("long").alias("n_tokens"),
-                              pairs.ids(F.col("token_letters")).alias("ids"))
-    return numbered.select("*", pairs.decode(F.col("ids")).alias("decoded"))
+def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: the tokens of each
+    text and what they decode to, as digests that show any difference."""
+    tokens = decoded(encoded(docs.select("doc_id", "text"), rank_file).drop("text"), rank_file)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def run_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    tokens = encoded(read_table(spark, folder, "documents"),
-                     os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return tokens.select(
-        "doc_id", "n_tokens", F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return token_digests(read_table(spark, folder, "documents"),
+                         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
+from operator import sub
 
 import numpy as np
 import pandas as pd
@@ -29,8 +31,8 @@ RUN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
 UNIT = regex.compile(
     rf"\s\s+(?:(?<! )(?:{'|'.join(SHORT)})|{RUN})?|{'|'.join(SHORT)}| ?\p{{L}}+| ?\p{{N}}+| ?[^\s\p{{L}}\p{{N}}]+|\s")
 SPACES = regex.compile(r"\s\s+")
-STEP = np.dtype("<i2")
-MOST_UNITS = 400_000
+STEP = np.int16
+MOST_UNITS = 1_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -69,27 +71,29 @@ class PrefixCounter:
         return parts
 
     def _fits(self, before: bytes, token: bytes) -> bool:
-        known = self.may_follow.get((before, token))
-        if known is None:
-            want = [before, token] if before else [token]
-            known = self.may_follow[before, token] = self.encode(before + token) == want
-        return known
+        """Whether ``token`` stands after ``before`` in an encoding; remembered."""
+        want = [before, token] if before else [token]
+        fits = self.may_follow[before, token] = self.encode(before + token) == want
+        return fits
 
     def _piece(self, piece: str) -> list[int]:
         """Token counts of the prefixes of one piece, one for each character."""
         data = piece.encode("utf-8", "surrogatepass")
         last, count = [b""], [0]
+        tokens, follows = self.tokens, self.may_follow
         for end in range(1, len(data) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = data[start:end]
-                if token in self.tokens and self._fits(last[start], token):
-                    last.append(token)
-                    count.append(count[start] + 1)
-                    break
+                if token in tokens:
+                    pair = last[start], token
+                    if follows[pair] if pair in follows else self._fits(*pair):
+                        last.append(token)
+                        count.append(count[start] + 1)
+                        break
         if len(data) == len(piece):
             return count[1:]
-        ends = np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in piece])
-        return [count[e] for e in ends]
+        # A byte that does not continue a character ends the one before it.
+        return [count[i] for i in range(1, len(data)) if data[i] & 0xC0 != 0x80] + [count[-1]]
 
     def _unit(self, unit: str) -> list[int]:
         """The same for a unit; its prefixes may fall into several pieces."""
@@ -112,7 +116,8 @@ class PrefixCounter:
         if table is None:
             if len(self.tables) >= MOST_UNITS:
                 self.tables.clear()
-            table = self.tables[unit] = np.diff(self._unit(unit), prepend=0).astype(STEP).tobytes()
+            counts = self._unit(unit)
+            table = self.tables[unit] = array("h", map(sub, counts, [0, *counts])).tobytes()
         return table
 
     def prefix_steps(self, text: str | None) -> bytes:
