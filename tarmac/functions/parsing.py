@@ -19,11 +19,11 @@ from tarmac.functions.columns import as_column
 NOT_DECIMAL_CHARS = "[xXdDfF]"
 
 # A calendar date written exactly as yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Airport codes: exactly three characters from A-Z and 0-9; carriers: two.
-AIRPORT_CODE_PATTERN = r"^[A-Z0-9]{3}$"
-CARRIER_CODE_PATTERN = r"^[A-Z0-9]{2}$"
+AIRPORT_CODE_PATTERN = r"^[A-Z0-9]{3}\z"
+CARRIER_CODE_PATTERN = r"^[A-Z0-9]{2}\z"
 
 
 def parse_number(text) -> Column:
@@ -42,9 +42,13 @@ def parse_number(text) -> Column:
 
 
 def whole_number(value) -> Column:
-    """A double truncated toward zero to a long (-5.7 gives -5); null stays null."""
+    """A double truncated toward zero to a long (-5.7 gives -5); null stays null.
+
+    From 2**53 on a double no longer holds every whole number, so such figures
+    count as unreadable too.
+    """
     c = as_column(value)
-    return F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c))
+    return F.when(F.abs(c) < F.lit(float(1 << 53)), F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c)))
 
 
 def parse_whole(text) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import is_one
+from tarmac.operators.components import connected_groups
 from tarmac.plans.normalize import flights_table
 from tarmac.session import cut_lineage
 
@@ -34,7 +35,9 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-
     rank held by airports with no departures. We iterate the equation without
     the D term, y = (1-d)/N + d * P'y, which needs no global sum per step, and
     divide by sum(y) at the end: that gives exactly the solution with D spread
-    evenly. Convergence is checked every ``check_every`` steps.
+    evenly. Convergence is checked every ``check_every`` steps, for which the
+    last two are written, so no step runs twice. Ranks that have not settled
+    after ``max_iter`` steps are an error.
     """
     edges = cut_lineage(route_weights(flights))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
@@ -52,7 +55,9 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-
         contrib = ranks.join(trans, ranks.node == trans.src).select(
             F.col("dst").alias("node"), (F.lit(damping) * F.col("y") * F.col("p")).alias("c"))
         new = teleport.unionByName(contrib).groupBy("node").agg(F.sum("c").alias("y"))
-        if step % check_every == 0 or step == max_iter:
+        if step % check_every == check_every - 1:
+            new = cut_lineage(new)
+        if step % check_every == 0:
             new = cut_lineage(new)
             delta = new.alias("n").join(ranks.alias("o"), "node").agg(
                 F.max(F.abs(F.col("n.y") - F.col("o.y")))).first()[0]
@@ -61,6 +66,8 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"ranks have not settled within {max_iter} steps")
     total = ranks.agg(F.sum("y")).scalar()
     return ranks.select(F.col("node").alias("airport"), (F.col("y") / total).alias("rank"))
 
@@ -72,7 +79,7 @@ def flown_routes(flights: DataFrame) -> DataFrame:
         F.col("origin").alias("src"), F.col("dest").alias("dst")).distinct()
 
 
-def airport_reachability(flights: DataFrame, start: str, max_legs: int = 1000) -> DataFrame:
+def airport_reachability(flights: DataFrame, start: str) -> DataFrame:
     """Fewest legs from ``start`` to every airport reachable over flown routes
     (breadth-first, one join per level); unreachable airports are absent."""
     edges = cut_lineage(flown_routes(flights))
@@ -83,7 +90,7 @@ def airport_reachability(flights: DataFrame, start: str, max_legs: int = 1000) -
     visited = cut_lineage(spark.range(1).select(F.lit(start).alias("airport"), F.lit(0).alias("legs")))
     frontier = visited
     level = 0
-    while level < max_legs:
+    while True:
         level += 1
         reached = frontier.join(edges, frontier.airport == edges.src).select(
             F.col("dst").alias("airport")).distinct()
@@ -96,31 +103,15 @@ def airport_reachability(flights: DataFrame, start: str, max_legs: int = 1000) -
     return visited.select("airport", F.col("legs").cast("int"))
 
 
-def connected_airport_groups(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_airport_groups(flights: DataFrame) -> DataFrame:
     """Groups of airports connected by flights in either direction; each
-    airport gets the smallest code of its group (by code point).
-
-    Minimum-label propagation: every step each airport takes the smallest
-    label among itself and its neighbours, until no label changes.
-    """
+    airport gets the smallest code of its group (by code point)."""
     rows = flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-    pairs = rows.select(F.col("origin").alias("a"), F.col("dest").alias("b")).distinct()
-    edges = cut_lineage(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = cut_lineage(edges.select(F.col("a").alias("airport")).distinct().withColumn(
-        "group_id", F.col("airport")))
-    for _ in range(max_iter):
-        offered = labels.join(edges, labels.airport == edges.a).select(
-            F.col("b").alias("airport"), F.col("group_id").alias("offer"))
-        best = offered.groupBy("airport").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "airport", "left").select(
-            "airport", F.least("group_id", F.coalesce("offer", "group_id")).alias("group_id"),
-            (F.col("offer") < F.col("group_id")).alias("_changed"))
-        new = cut_lineage(new)
-        changed = new.where(F.col("_changed")).limit(1).count() > 0
-        labels = new.select("airport", "group_id")
-        if not changed:
-            break
-    return labels
+    routes = cut_lineage(rows.select("origin", "dest").distinct())
+    airports = routes.select(F.col("origin").alias("airport")).union(routes.select("dest")).distinct()
+    groups = connected_groups(routes)
+    return airports.join(groups, F.col("airport") == F.col("node"), "left").select(
+        "airport", F.coalesce("group", "airport").alias("group_id"))
 
 
 def busiest_origin(flights: DataFrame) -> str:

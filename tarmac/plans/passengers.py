@@ -33,7 +33,7 @@ def airport_passenger_totals(segments: DataFrame, endpoints: str = "origin") ->
         )).alias("e")).select("e.airport", "e.w")
     else:
         raise ValueError(f"endpoints must be 'origin' or 'both', not {endpoints!r}")
-    return credited.groupBy("airport").agg(F.sum("w").cast("long").alias("passengers"))
+    return credited.groupBy("airport").agg(F.try_sum("w").cast("long").alias("passengers"))
 
 
 def largest_first(totals: DataFrame) -> DataFrame:

@@ -1,22 +1 @@
-"""Sources (delivered files, stored tables) and sinks (snapshots, keyed tables)."""
-
-from tarmac.sources.readers import (
-    read_flight_files,
-    read_line_files,
-    read_new_line_files,
-    read_segment_files,
-    read_table,
-)
-from tarmac.sources.schemas import FLIGHT_FIELDS, FLIGHT_SCHEMA, SEGMENT_FIELDS, SEGMENT_SCHEMA
-
-__all__ = [
-    "FLIGHT_FIELDS",
-    "FLIGHT_SCHEMA",
-    "SEGMENT_FIELDS",
-    "SEGMENT_SCHEMA",
-    "read_flight_files",
-    "read_line_files",
-    "read_new_line_files",
-    "read_segment_files",
-    "read_table",
-]
+"""Readers of delivered files and stored tables, their schemas, and sinks."""

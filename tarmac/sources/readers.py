@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tarmac.sources.schemas import FLIGHT_SCHEMA, SEGMENT_SCHEMA
 
+ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored Parquet table, ``<folder>/<name>.parquet``."""
@@ -46,11 +48,12 @@ def spread(df: DataFrame, parts: int | None = None) -> DataFrame:
 def _relative_path(path_col, root: str | None):
     """A file path made relative to the landing folder, so records keep the
     name they were delivered under wherever the folder is mounted."""
+    # _metadata.file_path is a URI such as file:///landing/on%20time/x.csv, in
+    # which a plus sign stands for itself.
+    path = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
     if not root:
-        return path_col
-    root = root.rstrip("/")
-    # _metadata.file_path is a URI such as file:///landing/ontime/x.csv.
-    return F.regexp_replace(path_col, r"^.*?" + _escape(root) + "/", "")
+        return path
+    return F.regexp_replace(path, r"^.*?" + _escape(root.rstrip("/")) + "/", "")
 
 
 def _escape(text: str) -> str:
@@ -68,20 +71,30 @@ def _with_ingest(df: DataFrame, fields, root: str | None) -> DataFrame:
     )
 
 
+def _file_reader(spark, streaming: bool, max_files_per_trigger: int | None):
+    """Every file under a folder at any depth, whatever its name or ending.
+
+    A stream takes files of any age: one dated long before those already read
+    is new all the same.
+    """
+    reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", True)
+    if streaming:
+        reader = reader.option("maxFileAge", ANY_AGE)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
+
+
 def _csv_reader(spark, schema, streaming: bool, max_files_per_trigger: int | None):
-    reader = spark.readStream if streaming else spark.read
-    reader = (
-        reader.schema(schema)
+    return (
+        _file_reader(spark, streaming, max_files_per_trigger).schema(schema)
         .option("header", True)
         # Bind by position: the header line is skipped, never matched.
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
+        # A quote inside a quoted field is written twice.
+        .option("escape", '"')
     )
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader
 
 
 def read_flight_files(
@@ -119,10 +132,7 @@ def read_line_files(
 ) -> DataFrame:
     """Text files under ``path``, one row per line: ``value``, ``source_file``,
     ``file_modified_at``. Lines are kept whole, never trimmed or split."""
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.option("recursiveFileLookup", True).option("wholetext", False)
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _file_reader(spark, streaming, max_files_per_trigger)
     return _with_ingest(reader.text(path), ["value"], path)
 
 

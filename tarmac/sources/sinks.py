@@ -11,6 +11,8 @@ same version content again. One writer per table is assumed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +69,19 @@ def write_version(df: DataFrame, table: str) -> int:
     return n
 
 
+def _without_keys(current: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``current`` whose key is not in ``new``; a null is a key like others."""
+    named = new.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+    return current.join(named, same, "left_anti")
+
+
 def upsert_by_key(df: DataFrame, table: str, keys: Iterable[str]) -> int:
     """Stores one row per key: rows of ``df`` replace stored rows with the same
     key, other stored rows stay. Never deletes. Returns the new version."""
     keys = list(keys)
     current = read_keyed(df.sparkSession, table)
-    merged = df if current is None else current.join(df.select(*keys), keys, "left_anti").unionByName(df)
+    merged = df if current is None else _without_keys(current, df, keys).unionByName(df)
     return write_version(merged, table)
 
 
@@ -91,14 +100,16 @@ def upsert_keep_min(df: DataFrame, table: str, keys: Iterable[str], score: str,
     if current is None:
         return write_version(new, table)
     old_score = f"_old_{score}"
-    old = current.select(*keys, F.col(score).alias(old_score), F.col(prior).alias("_old_prior"))
-    cand = new.join(old, keys, "left")
+    old = current.select(*[F.col(k).alias(f"_old_{k}") for k in keys],
+                         F.col(score).alias(old_score), F.col(prior).alias("_old_prior"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys])
+    cand = new.join(old, same, "left")
     wins = cand.where(
         F.col(old_score).isNull() & F.col("_old_prior").isNull()
         | ~F.coalesce(F.col("_old_prior"), F.lit(False))
         | (F.col(score) < F.col(old_score))
     ).select(*new.columns)
-    merged = current.join(wins.select(*keys), keys, "left_anti").unionByName(wins)
+    merged = _without_keys(current, wins, keys).unionByName(wins)
     return write_version(merged, table)
 
 
@@ -128,9 +139,25 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def print_result(df: DataFrame, num_rows: int = 20) -> None:
-    """Prints a result, as a console sink does."""
-    df.show(num_rows, truncate=False)
+def print_result(df: DataFrame) -> None:
+    """Prints the whole result in order, one partition at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("" if v is None else str(v) for v in row))
+
+
+def remembered(spark: SparkSession, path: str, value: str) -> str:
+    """The text stored at ``path``; the first call stores ``value`` there."""
+    fs, file, _ = _fs(spark, path)
+    if not fs.exists(file):
+        out = fs.create(file, False)
+        out.writeUTF(value)
+        out.close()
+    stored = fs.open(file)
+    try:
+        return stored.readUTF()
+    finally:
+        stored.close()
 
 
 def write_items(df: DataFrame, client_factory: Callable[[], object], batch_size: int = 25) -> None:

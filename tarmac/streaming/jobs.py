@@ -33,13 +33,14 @@ from tarmac.plans.lines import interval_line_count, line_frequency, rank_lines
 from tarmac.plans.normalize import normalize_flights
 from tarmac.plans.passengers import airport_passenger_totals, largest_first
 from tarmac.plans.punctuality import airport_item_counts, carrier_counts, rank_airport_items, rank_carriers
-from tarmac.plans.quality import identity_columns
+from tarmac.plans.quality import record_digest
 from tarmac.plans.traffic import endpoint_counts, rank_airports
 from tarmac.plans.trips import as_trips, best_legs, pair_legs, route_legs, trip_legs
 from tarmac.sources.readers import read_flight_files, read_line_files, read_new_line_files, read_segment_files
 from tarmac.sources.sinks import (
     print_result,
     read_keyed,
+    remembered,
     seed_keyed,
     upsert_by_key,
     upsert_keep_min,
@@ -71,8 +72,8 @@ def on_batch(df: DataFrame, process: BatchSink, checkpoint: str, output_mode: st
     return writer.start()
 
 
-def printing_sink(num_rows: int = 20) -> BatchSink:
-    return lambda df, batch_id: print_result(df, num_rows)
+def printing_sink() -> BatchSink:
+    return lambda df, batch_id: print_result(df)
 
 
 def airport_traffic_job(spark: SparkSession, landing: str, snapshot: str, checkpoint: str,
@@ -203,18 +204,18 @@ def interval_line_count_job(spark: SparkSession, landing: str, checkpoint: str,
                             since: dt.datetime | None = None, interval: str = "10 seconds",
                             sink: BatchSink | None = None, trigger: str | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Lines of text files landing at or after ``since`` (default: now),
-    counted per ``interval`` of landing time. No state is carried between
-    triggers; each trigger's counts are printed (or handed to ``sink``).
-    The default trigger fires once per ``interval``."""
-    since = since or dt.datetime.now(dt.timezone.utc)
-    lines = read_new_line_files(spark, landing, since, max_files_per_trigger)
-    out = sink or printing_sink()
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        out(interval_line_count(batch, interval), batch_id)
+    """Lines of text files landing at or after ``since`` (default: the job's
+    first start), counted per ``interval`` of landing time.
 
-    return on_batch(lines, publish, checkpoint, "append", trigger or interval, "interval_line_count")
+    After each trigger the counts so far are printed (or handed to ``sink``),
+    one row for each interval, however many triggers its files took. The start
+    is kept beside the checkpoint, so files that land while the job is stopped
+    are counted when it resumes. By default it looks once per ``interval``."""
+    first = (since or dt.datetime.now(dt.timezone.utc)).isoformat()
+    start = dt.datetime.fromisoformat(remembered(spark, f"{checkpoint.rstrip('/')}-start", first))
+    lines = read_new_line_files(spark, landing, start, max_files_per_trigger)
+    return on_batch(interval_line_count(lines, interval), sink or printing_sink(), checkpoint, "complete",
+                    trigger or interval, "interval_line_count")
 
 
 def stored_trip_items(trip_items: DataFrame) -> DataFrame:
@@ -294,13 +295,13 @@ def stream_dedup_flights(spark: SparkSession, landing: str, output: str, checkpo
     """Appends each flight record to the canonical flights table at
     ``output`` (Parquet) only the first time it arrives.
 
-    Identities seen are kept in the streaming state store across triggers
+    Digests of the records seen are kept in the streaming state store across triggers
     and restarts. Files are taken in landing order, one per trigger by
     default, so the first arriving copy is the one kept; repeats within one
     file are identical.
     """
     raw = read_flight_files(spark, landing, True, max_files_per_trigger)
-    firsts = raw.dropDuplicates(identity_columns(raw))
+    firsts = raw.withColumn("record", record_digest(raw)).dropDuplicates(["record"])
     canonical = normalize_flights(firsts, extra=["source_file", "file_modified_at"])
     writer = (canonical.writeStream.outputMode("append").format("parquet")
               .option("path", output).option("checkpointLocation", checkpoint).queryName("stream_dedup_flights"))
@@ -340,9 +341,12 @@ def event_time_weekly_airport_traffic(spark: SparkSession, landing: str, output:
     """Departures per origin airport per flight-date week (weeks start on
     Monday), appended to ``output`` (Parquet) once the watermark, ``lateness``
     behind the latest flight date seen, closes the week. Records for a week
-    already closed are dropped."""
-    flights = normalize_flights(read_flight_files(spark, landing, True, max_files_per_trigger))
-    rows = flights.where(F.col("origin").isNotNull() & F.col("flight_date").isNotNull()).select(
+    already closed are dropped. A flight dated after its record landed is
+    misdated; it is left out, as it would close every week before it."""
+    flights = normalize_flights(read_flight_files(spark, landing, True, max_files_per_trigger),
+                                extra=["file_modified_at"])
+    flown = F.col("flight_date") <= F.date_add(F.to_date("file_modified_at"), 1)
+    rows = flights.where(F.col("origin").isNotNull() & flown).select(
         "origin", F.col("flight_date").cast("timestamp").alias("event_time"))
     weekly = (rows.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "7 days", startTime="4 days"), "origin")
