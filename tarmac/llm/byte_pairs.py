@@ -23,7 +23,7 @@ from tarmac.sources.readers import read_table
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_RANK = 1 << 60
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 
 
 class BytePairs:
