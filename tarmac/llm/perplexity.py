@@ -22,7 +22,7 @@ from tarmac.sources.readers import read_table
 
 #: Marks for the start and end of a text, which no word's number may equal.
 START, END = 1, 2
-BITS_LOG2 = 26
+BITS_LOG2 = 25
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -109,12 +109,12 @@ def _spot(key):
 
 
 def _bit_table(keys: DataFrame, key: str) -> np.ndarray:
-    """A table of 2**26 bits, one set for each key: 8 MB for any number of keys."""
+    """A table of 2**25 bits, one set for each key: 4 MB for any number of keys."""
     spots = keys.select(_spot(key).alias("spot"))
     words = spots.groupBy(F.shiftright("spot", 6).cast("int").alias("i")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(spot & 63 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr("shiftleft(1L, cast(spot & 63 as int))")).alias("bits")).toArrow()
     table = np.zeros(1 << (BITS_LOG2 - 6), np.uint64)
-    table[words["i"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    table[words["i"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return table
 
 
@@ -124,18 +124,24 @@ def _may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` is in ``ids``. A bit table leaves out most of
-    the others before the join, so that few texts are shuffled in vain."""
-    table = docs.sparkSession.sparkContext.broadcast(_bit_table(ids.where(F.col("doc_id").isNotNull()), "doc_id"))
+    """``docs`` whose ``doc_id`` is in ``ids``, without a shuffle of the texts.
+
+    A bit table of the ids leaves out nearly all others where they are read. The
+    few that it lets through by chance are found by joining ids alone.
+    """
+    wanted = ids.where(F.col("doc_id").isNotNull()).select("doc_id")
+    table = docs.sparkSession.sparkContext.broadcast(_bit_table(wanted, "doc_id"))
 
     @F.pandas_udf("boolean")
     def likely(ids: pd.Series) -> pd.Series:
         return pd.Series(_may_hold(table.value, ids.fillna(-1).to_numpy(np.int64)))
 
-    return docs.where(likely("doc_id")).join(ids.select("doc_id"), "doc_id", "left_semi")
+    passed = docs.where(F.col("doc_id").isNotNull()).where(likely("doc_id"))
+    by_chance = _stored(passed.select("doc_id").join(wanted, "doc_id", "left_anti").distinct())
+    return passed.join(by_chance, "doc_id", "left_anti")
 
 
-def log_perplexity(docs: DataFrame, model: Model, shared_values: int = 1_000_000) -> DataFrame:
+def log_perplexity(docs: DataFrame, model: Model, shared_values: int = 500_000) -> DataFrame:
     """``doc_id, lang, n_words, log_perplexity`` of every whole text.
 
     Up to ``shared_values`` of the most used values go to every task. What a text
@@ -150,11 +156,11 @@ def log_perplexity(docs: DataFrame, model: Model, shared_values: int = 1_000_000
         if room < 0:
             break
         lowest = at
-    top = model.values.where(level >= lowest).select("key", "value").toPandas().sort_values("key")
+    top = model.values.where(level >= lowest).select("key", "value").toArrow().sort_by("key")
     rest = model.values.where(level < lowest).select("key", "value")
     last = np.iinfo(np.int64).max
-    tables = context.broadcast((np.append(top["key"].to_numpy(np.int64), last),
-                                np.append(top["value"].to_numpy(float), 0.0), _bit_table(rest, "key")))
+    tables = context.broadcast((np.append(top["key"].to_numpy(), last),
+                                np.append(top["value"].to_numpy(), np.float32(0)), _bit_table(rest, "key")))
 
     @F.pandas_udf("n_words long, total double, needs array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
@@ -166,7 +172,7 @@ def log_perplexity(docs: DataFrame, model: Model, shared_values: int = 1_000_000
             at = np.searchsorted(keys, wanted)
             known = keys[at] == wanted
             missing = wanted[~known]
-            out.append((len(numbers) - 2, float(values[at[known]].sum()), missing[_may_hold(others, missing)]))
+            out.append((len(numbers) - 2, float(values[at[known]].sum(dtype=float)), missing[_may_hold(others, missing)]))
         return pd.DataFrame(out, columns=["n_words", "total", "needs"])
 
     scored = _stored(docs.select("doc_id", "lang", F.monotonically_increasing_id().alias("row"), score("text").alias("x")))
