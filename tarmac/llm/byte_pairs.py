@@ -1,9 +1,8 @@
 """Byte-level BPE encoding and decoding.
 
 A word starts as its bytes; again and again the neighbouring pair with the lowest
-rank merges, until none can. Each distinct word is folded once in a Python process
-and its ids are then reused, so the cost follows the vocabulary of the texts, not
-their length. Decoding puts the tokens' byte strings together.
+rank merges, until none can. A Python process keeps the ids of the distinct words
+it meets, up to a fixed number, so most of a text costs a lookup for each word. Decoding puts the tokens' byte strings together.
 """
 
 from __future__ import annotations
@@ -57,9 +56,10 @@ class BytePairs:
     def _word(self, word: str) -> bytes:
         ids = self.known.get(word)
         if ids is None:
-            if len(self.known) >= MOST_WORDS:
-                self.known.clear()
-            ids = self.known[word] = array("i", self._merge(word.encode("utf-8", "replace"))).tobytes()
+            ids = array("i", self._merge(word.encode("utf-8", "replace"))).tobytes()
+            # Frequent words come early, so a full table already holds them.
+            if len(self.known) < MOST_WORDS:
+                self.known[word] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
