@@ -22,7 +22,7 @@ from tarmac.sources.readers import read_table
 
 #: Marks for the start and end of a text, which no word's number may equal.
 START, END = 1, 2
-BITS_LOG2 = 25
+BITS_LOG2 = 27
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -84,19 +84,19 @@ class Model:
             F.sum("total").alias("total"), F.sum("held").alias("held"), F.sum("before").alias("before")))
         total, distinct = words.agg(F.sum("before"), F.count(F.when(F.col("before") > 0, 1))).first()
         total = total or 1
-        # Half a count of every known word is shared out evenly, also to unknown ones.
+        # Half a count of every known word is shared out evenly. A word never seen is
+        # as likely as one seen once, so neither needs a value of its own.
         even = (0.5 * distinct or 1.0) / total / (distinct + 1)
-        self.unknown = float(np.log(even))
-        own = F.log(F.greatest(F.col("before") - 0.5, F.lit(0.0)) / total + even)
+        self.unknown = float(np.log(0.5 / total + even))
+        own = F.log((F.greatest("before", F.lit(1)) - 0.5) / total + even)
         left = F.when(F.col("total") > 0, F.log(F.greatest(1 - F.col("held") / F.col("total"), F.lit(1e-6)))).otherwise(0.0)
         rated = words.select("word", "total", own.alias("own"), left.alias("left"), "before")
         a = rated.select(F.col("word").alias("w1"), "total", "left")
         b = rated.select(F.col("word").alias("w2"), "own")
-        seen = pairs.where(kept).select("pair", "n", (F.col("n") - cut).alias("held"), first.alias("w1"), second.alias("w2"))
-        both = seen.join(a, "w1").join(b, "w2")
-        more = F.log(F.col("held") / F.col("total") + F.exp(F.col("left") + F.col("own"))) - F.col("left") - F.col("own")
+        both = pairs.where(kept).join(a, first == F.col("w1")).join(b, second == F.col("w2"))
+        more = F.log((F.col("n") - cut) / F.col("total") + F.exp(F.col("left") + F.col("own"))) - F.col("left") - F.col("own")
         self.values = _stored(both.select(F.col("pair").alias("key"), more.cast("float").alias("value"), F.col("n").alias("uses")).union(
-            rated.select("word", (F.col("own") - self.unknown + F.col("left")).cast("float"),
+            rated.where(F.greatest("total", "before") > 1).select("word", (F.col("own") - self.unknown + F.col("left")).cast("float"),
                          F.greatest("total", "before"))))
 
 
@@ -109,7 +109,7 @@ def _spot(key):
 
 
 def _bit_table(keys: DataFrame, key: str) -> np.ndarray:
-    """A table of 2**25 bits, one set for each key: 4 MB for any number of keys."""
+    """A table of 2**27 bits, one set for each key: 16 MB for any number of keys."""
     spots = keys.select(_spot(key).alias("spot"))
     words = spots.groupBy(F.shiftright("spot", 6).cast("int").alias("i")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(spot & 63 as int))")).alias("bits")).toArrow()
@@ -141,11 +141,11 @@ def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return passed.join(by_chance, "doc_id", "left_anti")
 
 
-def log_perplexity(docs: DataFrame, model: Model, shared_values: int = 500_000) -> DataFrame:
+def log_perplexity(docs: DataFrame, model: Model, shared_values: int = 4_000_000) -> DataFrame:
     """``doc_id, lang, n_words, log_perplexity`` of every whole text.
 
-    Up to ``shared_values`` of the most used values go to every task. What a text
-    needs beyond them is joined, if a bit table says that the model may know it.
+    Up to ``shared_values`` of the most used values go to every task, at 12 bytes
+    each. What a text needs beyond them is joined, if a bit table says that the model may know it.
     A null or empty text has the perplexity of an empty one.
     """
     context = docs.sparkSession.sparkContext
