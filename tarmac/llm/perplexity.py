@@ -28,7 +28,7 @@ BITS_LOG2 = 27
 def _stored(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder, and read back."""
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
@@ -70,7 +70,7 @@ class Model:
         """Pairs seen fewer than ``least_pairs`` times count in all statistics
         but get no value of their own: they are scored by their words, with the
         probability they leave."""
-        pairs = _stored(count_pairs(trusted))
+        pairs = _stored(count_pairs(trusted).sortWithinPartitions("pair"))
         d1, d2, d3 = _discounts(pairs)
         cut = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
         first, second = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF).cast("long"))
@@ -90,14 +90,15 @@ class Model:
         self.unknown = float(np.log(0.5 / total + even))
         own = F.log((F.greatest("before", F.lit(1)) - 0.5) / total + even)
         left = F.when(F.col("total") > 0, F.log(F.greatest(1 - F.col("held") / F.col("total"), F.lit(1e-6)))).otherwise(0.0)
-        rated = words.select("word", "total", own.alias("own"), left.alias("left"), "before")
+        # Words seen once stand in no pair that is kept, so this table is much smaller.
+        uses = F.greatest("total", "before")
+        rated = _stored(words.where(uses > 1).select("word", "total", own.alias("own"), left.alias("left"), uses.alias("uses")))
         a = rated.select(F.col("word").alias("w1"), "total", "left")
         b = rated.select(F.col("word").alias("w2"), "own")
         both = pairs.where(kept).join(a, first == F.col("w1")).join(b, second == F.col("w2"))
         more = F.log((F.col("n") - cut) / F.col("total") + F.exp(F.col("left") + F.col("own"))) - F.col("left") - F.col("own")
         self.values = _stored(both.select(F.col("pair").alias("key"), more.cast("float").alias("value"), F.col("n").alias("uses")).union(
-            rated.where(F.greatest("total", "before") > 1).select("word", (F.col("own") - self.unknown + F.col("left")).cast("float"),
-                         F.greatest("total", "before"))))
+            rated.select("word", (F.col("own") - self.unknown + F.col("left")).cast("float"), "uses")))
 
 
 def _spot(key):
