@@ -1,16 +1,17 @@
-"""Operations: taxi times, diversions and aircraft utilization.
+"""Operations: taxi times, diversions, aircraft utilization and delay chains.
 
-Each is one partial-then-final aggregate over the flight records, keyed by
+All but the chains are one partial-then-final aggregate over the flight records, keyed by
 airport-month, route or aircraft-day, so state never grows with flights.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import month_number, parse_date, parse_number, parse_whole
-from tarmac.sources.readers import read_table
+from tarmac.plans.quality import dedup_flights
+from tarmac.sources.readers import read_table, spread
 
 
 def taxi_times_by_airport(raw_flights: DataFrame) -> DataFrame:
@@ -62,6 +63,35 @@ def aircraft_daily_utilization(raw_flights: DataFrame) -> DataFrame:
     return daily.orderBy(F.col("legs").desc(), "tail_num", "flight_date")
 
 
+def aircraft_delay_chains(raw_flights: DataFrame, late_from: float = 15.0) -> DataFrame:
+    """Runs of two or more legs of one aircraft and date that all arrived
+    ``late_from`` minutes late or more: where each began and how it carried on.
+
+    Legs are ordered by scheduled departure (2400 is midnight, 0), origin,
+    destination and delay. Windows hold one aircraft's legs of one day.
+    """
+    scheduled = parse_whole(F.col("crs_dep_time"))
+    legs = dedup_flights(raw_flights, extra=["tail_num", "crs_dep_time"]).where(
+        F.col("tail_num").isNotNull() & F.col("origin").isNotNull() & F.col("dest").isNotNull()
+        & F.col("flight_date").isNotNull() & F.col("arr_delay").isNotNull() & scheduled.between(0, 2400)
+    ).withColumn("at", scheduled % 2400)
+    day = Window.partitionBy("tail_num", "flight_date")
+    in_order = day.orderBy("at", "origin", "dest", "arr_delay")
+    # Late legs with as many punctual ones before them stand in one run.
+    placed = legs.withColumn("place", F.row_number().over(in_order)).withColumn(
+        "run", F.count_if(F.col("arr_delay") < late_from).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = placed.where(F.col("arr_delay") >= late_from).groupBy("tail_num", "flight_date", "run").agg(
+        F.count(F.lit(1)).alias("legs"), F.min_by("origin", "place").alias("start_airport"),
+        F.min_by("arr_delay", "place").alias("first_delay"), F.max_by("arr_delay", "place").alias("last_delay"))
+    return runs.where(F.col("legs") >= 2).select(
+        "tail_num", "flight_date", F.row_number().over(day.orderBy("run")).alias("chain"),
+        "legs", "start_airport", "first_delay", "last_delay")
+
+
+def run_aircraft_delay_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return aircraft_delay_chains(spread(read_table(spark, folder, "ontime")))
+
+
 def run_taxi_times_by_airport(spark: SparkSession, folder: str) -> DataFrame:
     return taxi_times_by_airport(read_table(spark, folder, "ontime"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import is_one, parse_number, parse_whole, whole_number
+from tarmac.functions import is_one, month_number, parse_date, parse_number, parse_whole, ratio, whole_number
 from tarmac.operators import sort_by
 from tarmac.plans.normalize import flights_table
 from tarmac.sources.readers import read_table
@@ -117,6 +117,33 @@ def passengers_per_flight(segments: DataFrame, flights: DataFrame) -> DataFrame:
         (F.col("passengers") / F.col("flights")).alias("passengers_per_flight"))
 
 
+def passenger_delay_minutes(raw_flights: DataFrame, raw_segments: DataFrame) -> DataFrame:
+    """Per carrier and month: passengers carried, the minutes that late arrivals
+    cost them, and the mean per passenger.
+
+    A route's passengers of a month are spread evenly over its flights with a
+    known arrival delay; early arrivals cost nothing. Both tables are summed per
+    carrier, route and month before they meet.
+    """
+    keys = ["carrier", "origin", "dest", "month"]
+    known = F.lit(True)
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    carried = raw_segments.select(
+        "carrier", "origin", "dest",
+        (parse_whole(F.col("year")) * 100 + parse_whole(F.col("month"))).alias("month"),
+        parse_number(F.col("passengers")).alias("p"),
+    ).where(known & F.col("p").isNotNull()).groupBy(*keys).agg(F.sum("p").alias("p"))
+    late = raw_flights.select(
+        "carrier", "origin", "dest", month_number(parse_date(F.col("flight_date"))).alias("month"),
+        parse_number(F.col("arr_delay")).alias("delay"),
+    ).where(known & F.col("delay").isNotNull()).groupBy(*keys).agg(
+        F.avg(F.greatest("delay", F.lit(0.0))).alias("mean_late"))
+    total = carried.join(late, keys).groupBy("carrier", "month").agg(
+        F.sum("p").alias("passengers"), F.sum(F.col("p") * F.col("mean_late")).alias("passenger_minutes"))
+    return total.withColumn("minutes_per_passenger", ratio("passenger_minutes", "passengers"))
+
+
 def run_airport_passengers(spark: SparkSession, folder: str) -> DataFrame:
     return airport_passengers(read_table(spark, folder, "segment_traffic"))
 
@@ -145,3 +172,7 @@ def run_passengers_per_flight(spark: SparkSession, folder: str) -> DataFrame:
     return passengers_per_flight(read_table(spark, folder, "segment_traffic"),
                                  flights_table(spark, folder, extra=["cancelled"]))
 
+
+
+def run_passenger_delay_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    return passenger_delay_minutes(read_table(spark, folder, "ontime"), read_table(spark, folder, "segment_traffic"))
