@@ -43,15 +43,39 @@ def _pairs(numbers: np.ndarray) -> np.ndarray:
     return ((numbers[:-1].astype(np.uint64) << np.uint64(32)) | numbers[1:].astype(np.uint64)).view(np.int64)
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """``pair, n`` over the whole column ``text``, summed in each batch first."""
+def count_pairs(texts: DataFrame, most_held: int = 4_000_000) -> DataFrame:
+    """``pair, n`` over the whole column ``text``.
+
+    Each task sums its own pairs, up to ``most_held`` at a time, and sends them as
+    sorted arrays, one row for each of a few hundred shards: a pair takes half the
+    room of a row of its own. A frequent first word is spread over four shards.
+    """
+    shards = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def arrays(pairs, n):
+        first, second = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        shard = ((pairs >> 32) * 4 + (pairs & 3)) % shards
+        order = np.argsort(shard, kind="stable")
+        found, starts = np.unique(shard[order], return_index=True)
+        return pd.DataFrame({"shard": found} | {name: np.split(of[order], starts[1:]) for name, of in
+                                                (("first", first), ("second", second), ("n", n))})
 
     def count(batches):
+        pairs, n = np.empty(0, np.int64), np.empty(0, np.int64)
         for rows in batches:
-            pair, n = np.unique(np.concatenate([_pairs(_word_numbers(t)) for t in rows["text"]]), return_counts=True)
-            yield pd.DataFrame({"pair": pair, "n": n})
-
-    return texts.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+            more = np.concatenate([_pairs(_word_numbers(t)) for t in rows["text"]])
+            pairs, at = np.unique(np.concatenate((pairs, more)), return_inverse=True)
+            n = np.bincount(at, np.concatenate((n, np.ones(len(more))))).astype(np.int64)
+            if len(pairs) >= most_held:
+                yield arrays(pairs, n)
+                pairs, n = pairs[:0], n[:0]
+        if len(pairs):
+            yield arrays(pairs, n)
+
+    sent = texts.select("text").mapInPandas(count, "shard long, first array<int>, second array<int>, n array<long>")
+    each = sent.repartition("shard").select("shard", F.explode(F.arrays_zip("first", "second", "n")).alias("x"))
+    pair = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("second").cast("long").bitwiseAND(F.lit(0xFFFFFFFF).cast("long")))
+    return each.select("shard", "x.*").groupBy("shard", "first", "second").agg(F.sum("n").alias("n")).select(pair.alias("pair"), "n")
 
 
 def _discounts(pairs: DataFrame) -> list[float]:

@@ -3,6 +3,8 @@
 The texts are made up for the tests, some of them deliberately broken."""
 
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import tiktoken
@@ -12,7 +14,7 @@ from corpus_samples import table, vocabulary
 from tarmac.llm.byte_pairs import BytePairs, SPLIT, token_digests
 from tarmac.llm.language_id import identify, learn_filter
 from tarmac.llm.licenses import LicenseModel, scan
-from tarmac.llm.perplexity import Model, judge, log_perplexity
+from tarmac.llm.perplexity import Model, count_pairs, judge, log_perplexity
 from tarmac.llm.personal_data import personal_spans, redacted_documents
 from tarmac.llm.quality_rules import quality_verdicts, text_measures
 from tarmac.llm.token_counts import PrefixCounter, count_tokens, longest_prefix
@@ -113,6 +115,19 @@ def test_notices_and_ordinary_lines(table):
     assert got == {0: "MIT", 1: "Apache-2.0", 2: "", 3: "", 4: "CC-BY-NC"}
 
 
+def test_word_pairs_are_counted_whole_however_few_a_task_may_hold(table):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["a", "b", "c", "é", "漢"], k=rng.randrange(9))) for _ in range(60)] + [None, ""]
+    number = lambda w: max(zlib.crc32(w.encode()), 3)
+    want = Counter()
+    for t in texts:
+        words = [1, *map(number, (t or "").split()), 2]
+        want.update(zip(words, words[1:], strict=False))
+    for most_held in (1, 4_000_000):
+        got = [((r.pair & (2**64 - 1)) >> 32, r.pair & (2**32 - 1), r.n) for r in count_pairs(table(texts), most_held).collect()]
+        assert sorted(got) == sorted((a, b, n) for (a, b), n in want.items())
+
+
 def test_noise_is_less_likely_than_text_like_the_trusted(table):
     rng = random.Random(8)
     say = lambda: " ".join(rng.choice(["the cat", "a dog", "sat down", "ran off", "by the sea"]) for _ in range(20))
