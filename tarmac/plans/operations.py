@@ -1,7 +1,7 @@
-"""Operations: taxi times, diversions, aircraft utilization and delay chains.
+"""Operations: taxi times, diversions, aircraft use, delay chains, connections, disrupted days.
 
-All but the chains are one partial-then-final aggregate over the flight records, keyed by
-airport-month, route or aircraft-day, so state never grows with flights.
+Flight records are counted by airport, route or aircraft-day before anything else meets them;
+only delay chains and connections first leave out repeated deliveries.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import month_number, parse_date, parse_number, parse_whole
 from tarmac.plans.quality import dedup_flights
+from tarmac.session import cut_lineage
 from tarmac.sources.readers import read_table, spread
 
 
@@ -88,6 +89,75 @@ def aircraft_delay_chains(raw_flights: DataFrame, late_from: float = 15.0) -> Da
         "legs", "start_airport", "first_delay", "last_delay")
 
 
+def _minute_of_day(text: str) -> F.Column:
+    """An hhmm time as minutes after midnight (2400 is midnight), else null."""
+    at = parse_whole(F.col(text))
+    return F.when(at.between(0, 2400) & (at % 100 < 60), F.floor(at / 100) % 24 * 60 + at % 100)
+
+
+def missed_connections_by_airport(raw_flights: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
+    """Per airport: scheduled connections of ``shortest`` to ``longest`` minutes
+    and those that delays left with less than ``shortest``.
+
+    Flights are first counted by airport, scheduled minute and delay, so what meets
+    in the join does not grow with the flights that share them. Each landing meets
+    only the hours in which its connections leave.
+    """
+    day = F.unix_date("flight_date").cast("long") * 1440
+    flights = dedup_flights(raw_flights, extra=["crs_dep_time", "crs_arr_time"]).withColumn(
+        "off", _minute_of_day("crs_dep_time")).withColumn("on", _minute_of_day("crs_arr_time")).where(
+        F.col("flight_date").isNotNull() & F.col("off").isNotNull() & F.col("on").isNotNull())
+    lands = day + F.col("on") + F.when(F.col("on") < F.col("off"), 1440).otherwise(0)
+    ends = flights.select(F.explode(F.array(
+        F.struct(F.lit(True).alias("landing"), F.col("dest").alias("airport"), lands.alias("at"), F.col("arr_delay").alias("delay")),
+        F.struct(F.lit(False).alias("landing"), F.col("origin").alias("airport"), (day + F.col("off")).alias("at"),
+                 F.col("dep_delay").alias("delay")))).alias("x")).select("x.*")
+    counted = cut_lineage(ends.where(F.col("airport").isNotNull() & F.col("delay").isNotNull()).groupBy(
+        "landing", "airport", "at", "delay").agg(F.count(F.lit(1)).alias("n")))
+    hour = lambda minute: F.floor(minute / 60)
+    arriving = counted.where("landing").select(
+        "airport", F.col("at").alias("on"), F.col("delay").alias("late_on"), F.col("n").alias("n_on"),
+        F.explode(F.sequence(hour(F.col("at") + shortest), hour(F.col("at") + longest))).alias("hour"))
+    leaving = counted.where(~F.col("landing")).select(
+        "airport", F.col("at").alias("off"), F.col("delay").alias("late_off"), F.col("n").alias("n_off"),
+        hour(F.col("at")).alias("hour"))
+    gap, pairs = F.col("off") - F.col("on"), F.col("n_on") * F.col("n_off")
+    return arriving.join(leaving, ["airport", "hour"]).where(gap.between(shortest, longest)).groupBy("airport").agg(
+        F.sum(pairs).alias("connections"),
+        F.sum(F.when(gap + F.col("late_off") - F.col("late_on") < shortest, pairs).otherwise(0)).alias("missed"),
+    ).withColumn("missed_share", F.col("missed") / F.col("connections"))
+
+
+def daily_disruptions(raw_flights: DataFrame, late_from: float = 15.0) -> DataFrame:
+    """Per origin airport and flight date: departures, and those cancelled,
+    diverted or ``late_from`` minutes late or more."""
+    reads_one = lambda name: parse_number(F.col(name)) == 1
+    bad = reads_one("cancelled") | reads_one("diverted") | (parse_number(F.col("dep_delay")) >= late_from)
+    return raw_flights.select(F.col("origin").alias("airport"), parse_date(F.col("flight_date")).alias("flight_date"),
+                              F.coalesce(bad, F.lit(False)).alias("bad")).where(
+        F.col("airport").isNotNull() & F.col("flight_date").isNotNull()).groupBy("airport", "flight_date").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if("bad").alias("disrupted"))
+
+
+def disruption_alerts(daily: DataFrame, days: int = 28) -> DataFrame:
+    """Days of ``daily_disruptions`` whose disrupted share lies more than three
+    standard errors above that of the airport's ``days`` calendar dates before."""
+    before = Window.partitionBy("airport").orderBy(F.unix_date("flight_date")).rangeBetween(-days, -1)
+    rows = daily.withColumn("all_before", F.sum("flights").over(before)).withColumn("bad_before", F.sum("disrupted").over(before))
+    n, d, m, e = (F.col(c).cast("double") for c in ("flights", "disrupted", "all_before", "bad_before"))
+    excess = d * m - n * e
+    return rows.where((excess > 0) & ((n + m) * excess * excess > 9 * n * m * (d + e) * (n + m - d - e))).select(
+        "airport", "flight_date", "flights", "disrupted", (d / n).alias("share"), (e / m).alias("usual_share"))
+
+
+def run_missed_connections_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return missed_connections_by_airport(spread(read_table(spark, folder, "ontime")))
+
+
+def run_airport_disruption_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return disruption_alerts(daily_disruptions(read_table(spark, folder, "ontime")))
+
+
 def run_aircraft_delay_chains(spark: SparkSession, folder: str) -> DataFrame:
     return aircraft_delay_chains(spread(read_table(spark, folder, "ontime")))
 

@@ -31,6 +31,7 @@ from tarmac.functions import parse_number, parse_whole
 from tarmac.plans.delays import route_delay_sums, route_means
 from tarmac.plans.lines import interval_line_count, line_frequency, rank_lines
 from tarmac.plans.normalize import normalize_flights
+from tarmac.plans.operations import daily_disruptions, disruption_alerts
 from tarmac.plans.passengers import airport_passenger_totals, largest_first
 from tarmac.plans.punctuality import airport_item_counts, carrier_counts, rank_airport_items, rank_carriers
 from tarmac.plans.quality import record_digest
@@ -104,6 +105,17 @@ def carrier_performance_job(spark: SparkSession, landing: str, snapshot: str, ch
     return on_batch(counts, publish, checkpoint, "complete", trigger, "carrier_performance")
 
 
+def airport_disruption_alerts_job(spark: SparkSession, landing: str, checkpoint: str, sink: BatchSink | None = None,
+                                  trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Days on which an airport's departures were disrupted far more often than
+    in the four weeks before. State is one row per airport and date; after each
+    trigger ``sink`` gets the whole current list, so late files add and withdraw days."""
+    daily = daily_disruptions(read_flight_files(spark, landing, True, max_files_per_trigger))
+    sink = sink or printing_sink()
+    return on_batch(daily, lambda batch, batch_id: sink(disruption_alerts(batch), batch_id), checkpoint, "complete",
+                    trigger, "airport_disruption_alerts")
+
+
 def _top_items_job(spark, landing, table, checkpoint, item, list_name, k, metric, trigger, max_files):
     flights = normalize_flights(read_flight_files(spark, landing, True, max_files))
     counts = airport_item_counts(flights, item, metric)
