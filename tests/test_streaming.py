@@ -126,3 +126,20 @@ def test_top_lines_job_equals_batch_after_each_landing(spark, scratch):
         batch = top_lines(read_line_files(spark, landing), k=2)
         assert published["rows"] == [tuple(r) for r in batch.collect()]
     assert published["rows"] == [("z", 4), ("y", 3)]
+
+
+def test_disruption_alerts_are_added_and_withdrawn_by_late_files(spark, scratch):
+    landing, ckpt = (os.path.join(scratch, d) for d in ("landing", "ckpt"))
+    published = []
+
+    def deliver(name, date, late, punctual, offset):
+        rows = [(0, "AA", "AAA", "BBB", date, "0800", delay, "") for delay in ["15"] * late + ["14.9"] * punctual]
+        write_flights(os.path.join(landing, name), rows, mtime=T0 + offset)
+        jobs.airport_disruption_alerts_job(spark, landing, ckpt, lambda df, _: published.append([tuple(r) for r in df.collect()]),
+                                           trigger="available_now").awaitTermination()
+        return published[-1]
+
+    assert deliver("day.csv", "2008-03-01", 10, 0, 1) == []
+    assert deliver("before.csv", "2008-02-02", 10, 90, 2) == [("AAA", dt.date(2008, 3, 1), 10, 10, 1.0, 0.1)]
+    # The late day makes disruption usual by March, and is itself far worse than the day before.
+    assert deliver("late.csv", "2008-02-03", 100, 0, 0) == [("AAA", dt.date(2008, 2, 3), 100, 100, 1.0, 0.1)]
