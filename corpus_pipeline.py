@@ -24,10 +24,9 @@ from tarmac.sources.readers import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; ``lang`` becomes the
-    language found. Texts without letters or without a known n-gram go."""
+    language found. Texts in other languages and texts too short to tell go."""
     found = identify(docs, learn_filter(docs))
-    sure = (F.col("found.lang") != "und") & (F.col("found.score") > 0)
-    return found.where(sure).withColumn("lang", F.col("found.lang")).drop("found")
+    return found.where("found.sure").withColumn("lang", F.col("found.lang")).drop("found")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

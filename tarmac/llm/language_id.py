@@ -5,6 +5,10 @@ has an n-gram hashing there. The AND of an n-gram's slots is thus the set of all
 languages that (may) contain it. A text's hits are counted per language,
 corrected by the share of hits that chance alone would give, and the language
 with the highest corrected share wins.
+
+The winner may still be wrong, as a text's own language may never have been
+learned. It is sure only if chance could hardly give so many hits, and if the
+text's share is near what texts of that language usually reach.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ GRAM = 4
 SLOTS_LOG2 = 19
 PIECE = 1 << 20
 MAX_LANGUAGES = 64
+#: How rarely chance may make any language sure of a text.
+FALSE_ALARM = 1e-6
+#: The least part of a language's usual share that a text of it must reach.
+LEAST_OF_USUAL = 0.5
 
 
 def _gram_hashes(text: str) -> np.ndarray:
@@ -51,11 +59,21 @@ def _slots(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (h & mask).astype(np.int64), ((h >> np.uint64(32)) & mask).astype(np.int64)
 
 
+def _evidence(hits: np.ndarray, n: int, chance: np.ndarray) -> np.ndarray:
+    """A bound for how unlikely chance alone gives as many ``hits`` among ``n``
+    different n-grams: its negative logarithm (Chernoff), valid for any ``n``."""
+    share, chance = (np.clip(x, 1e-12, 1 - 1e-12) for x in (hits / max(n, 1), chance))
+    apart = share * np.log(share / chance) + (1 - share) * np.log((1 - share) / (1 - chance))
+    return np.where(share > chance, n * apart, 0)
+
+
 class LanguageFilter:
-    """The slots, the languages by bit, and each bit's chance of a false hit."""
+    """The slots, the languages by bit, each bit's chance of a false hit, and the
+    share of n-grams that new texts of each language usually have in it."""
 
-    def __init__(self, grams: dict[str, np.ndarray]):
+    def __init__(self, grams: dict[str, np.ndarray], usual: dict[str, float]):
         self.languages = sorted(grams)
+        self.usual = np.array([usual[lang] for lang in self.languages])
         self.slots = np.zeros(1 << SLOTS_LOG2, np.uint64)
         for bit, lang in enumerate(self.languages):
             for at in _slots(grams[lang]):
@@ -63,20 +81,31 @@ class LanguageFilter:
         filled = [np.mean((self.slots >> np.uint64(b)) & np.uint64(1)) for b in range(len(self.languages))]
         self.chance = np.array(filled) ** 2
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its corrected share of n-grams, 0 to 1; ``und`` and
-        0 for a null text or one without letters."""
+    def judge(self, text: str | None) -> tuple[str, float, bool]:
+        """The language, its corrected share of n-grams, 0 to 1, and whether it is
+        sure; ``und`` and 0 for a null text or one without letters."""
         if not text or not any(map(str.isalpha, text)) or not self.languages:
-            return "und", 0.0
-        hits, n = np.zeros(len(self.languages)), 0
+            return "und", 0.0, False
+        hits, n, evidence = np.zeros(len(self.languages)), 0, np.zeros(len(self.languages))
         for piece in _pieces(text):
-            one, two = _slots(_gram_hashes(piece))
+            # Repeats of an n-gram hit together, so only different ones are evidence.
+            grams, times = np.unique(_gram_hashes(piece), return_counts=True)
+            one, two = _slots(grams)
             found = self.slots[one] & self.slots[two]
-            n += len(found)
-            hits += [np.count_nonzero(found & np.uint64(1 << b)) for b in range(len(self.languages))]
+            known = [(found & np.uint64(1 << b)) != 0 for b in range(len(self.languages))]
+            n += int(times.sum())
+            hits += [times[k].sum() for k in known]
+            different = np.array([np.count_nonzero(k) for k in known])
+            evidence = np.maximum(evidence, _evidence(different, len(grams), self.chance))
         share = np.clip((hits / max(n, 1) - self.chance) / (1 - self.chance), 0, 1)
         best = int(np.argmax(share))
-        return self.languages[best], float(share[best])
+        sure = evidence[best] > np.log(len(self.languages) / FALSE_ALARM) and (
+            share[best] >= LEAST_OF_USUAL * self.usual[best])
+        return self.languages[best], float(share[best]), bool(sure)
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The language and its corrected share of n-grams, sure or not."""
+        return self.judge(text)[:2]
 
 
 def learn_filter(labelled: DataFrame, docs_per_language: int = 3000, grams_per_language: int = 20000,
@@ -85,11 +114,14 @@ def learn_filter(labelled: DataFrame, docs_per_language: int = 3000, grams_per_l
     documents of each language, drawn by a seeded hash, its most frequent
     ``grams_per_language`` n-grams. At most 64 languages (the most frequent)
     fit the slots, which bounds what reaches the driver.
+
+    The share that new texts usually reach is taken from the same counts: an
+    n-gram seen in one document only would not have been known to it.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = known.groupBy("lang").count().orderBy(F.col("count").desc(), "lang").limit(MAX_LANGUAGES).collect()
     if not counts:
-        return LanguageFilter({})
+        return LanguageFilter({}, {})
     rate = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, docs_per_language / r["count"]))])
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     sample = known.where(draw < rate[F.col("lang")]).select("lang", "text")
@@ -97,25 +129,33 @@ def learn_filter(labelled: DataFrame, docs_per_language: int = 3000, grams_per_l
     def count_grams(batches):
         for rows in batches:
             for lang, texts in rows.groupby("lang")["text"]:
-                h, n = np.unique(np.concatenate(
-                    [_gram_hashes(p) for t in texts for p in _pieces(t)]), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": h.view(np.int64), "n": n})
-
-    grams = sample.mapInPandas(count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(
-        F.sum("n").alias("n"))
+                each = [np.unique(np.concatenate([_gram_hashes(p) for p in _pieces(t)]), return_counts=True)
+                        for t in texts]
+                h, at, docs = np.unique(np.concatenate([h for h, _ in each]), return_inverse=True, return_counts=True)
+                n = np.bincount(at, np.concatenate([n for _, n in each]), len(h)).astype(np.int64)
+                yield pd.DataFrame({"lang": lang, "gram": h.view(np.int64), "n": n, "docs": docs})
+
+    grams = sample.mapInPandas(count_grams, "lang string, gram long, n long, docs long").groupBy("lang", "gram").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram"))
-    top = grams.withColumn("r", rank).where(F.col("r") <= grams_per_language).select("lang", "gram").toPandas()
-    return LanguageFilter({lang: g.to_numpy(np.int64).view(np.uint64) for lang, g in top.groupby("lang")["gram"]})
+    taken = F.col("r") <= grams_per_language
+    learned = grams.withColumn("r", rank).groupBy("lang").agg(
+        F.collect_list(F.when(taken, F.col("gram"))).alias("grams"),
+        (F.sum(F.when(taken & (F.col("docs") > 1), F.col("n")).otherwise(0)) / F.sum("n")).alias("usual")).toArrow()
+    names = learned["lang"].to_pylist()
+    return LanguageFilter(
+        {lang: g.values.to_numpy().view(np.uint64) for lang, g in zip(names, learned["grams"])},
+        dict(zip(names, learned["usual"].to_pylist())))
 
 
 def identify(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
-    """``docs`` with a struct column ``found`` (``lang``, ``score``) from the
-    whole text alone. The filter sent to the tasks has a fixed size (4 MB)."""
+    """``docs`` with a struct column ``found`` (``lang``, ``score``, ``sure``)
+    from the whole text alone. The filter sent to the tasks has a fixed size (4 MB)."""
     shared = docs.sparkSession.sparkContext.broadcast(languages)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, sure boolean")
     def find(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([shared.value.judge(t) for t in texts], columns=["lang", "score", "sure"])
 
     return docs.select("*", find("text").alias("found"))
 

@@ -8,8 +8,10 @@ from collections import Counter
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from corpus_samples import table, vocabulary
 from tarmac.llm.byte_pairs import BytePairs, SPLIT, token_digests
 from tarmac.llm.language_id import identify, learn_filter
@@ -92,6 +94,20 @@ def test_language_of_unseen_texts(spark, table):
     assert learn_filter(taught.limit(0)).predict("abc") == ("und", 0.0)
 
 
+def test_documents_in_languages_never_learned_go(spark, table):
+    """All words are made up from letters of each script."""
+    rng = random.Random(3)
+    say = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(n))
+    taught = table([say("abcdeilmnors", 800) for _ in range(40)], "x1").union(
+        table([say("abgkoprstuwz", 800) for _ in range(40)], "x2"))
+    cyrillic, han = "".join(map(chr, range(0x430, 0x450))), "".join(map(chr, range(0x4E00, 0x5200)))
+    new = [say("abcdeilmnors", n) for n in (10, 150)] + [say(s, 150) for s in (cyrillic, han) for _ in range(15)]
+    docs = taught.union(table([*new, "ab", "12", None], None).withColumn("doc_id", F.col("doc_id") + 100))
+    got = {r.doc_id: r.lang for r in keep_known_languages(spark, docs, "").where("doc_id >= 100").collect()}
+    assert got == {100: "x1", 101: "x1"}
+    assert keep_known_languages(spark, taught, "").count() == 80
+
+
 def test_identifiers_and_the_names_beside_them(table):
     """All persons, addresses and numbers here are invented."""
     rng = random.Random(4)
