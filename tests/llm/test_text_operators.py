@@ -122,6 +122,17 @@ def test_identifiers_and_the_names_beside_them(table):
     assert "[TERM] [EMAIL]" in clean[0] and clean[8] is None and clean[9] == texts[9]
 
 
+def test_names_go_wherever_they_stand(table):
+    """The person and the address are invented."""
+    rng = random.Random(5)
+    fill = lambda n: " ".join(rng.choices(["grass", "water", "cloud", "field"], k=n))
+    far = [f"Zedrik {fill(40)} jo@a.example.com {fill(12)} Zedrik." for _ in range(4)]
+    got = redacted_documents(table([*far, f"{fill(9)} Zedrik", *(fill(20) for _ in range(40))])).collect()
+    texts = {r.doc_id: r.text for r in got}
+    assert not any("Zedrik" in t for t in texts.values())
+    assert [texts[i].count("[TERM]") for i in range(6)] == [2, 2, 2, 2, 1, 0]
+
+
 def test_notices_and_ordinary_lines(table):
     rng = random.Random(6)
     plain = [" ".join(rng.choices(["this", "work", "under", "the", "use", "terms", "river"], k=9)) for _ in range(300)]
