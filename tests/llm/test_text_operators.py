@@ -133,6 +133,15 @@ def test_names_go_wherever_they_stand(table):
     assert [texts[i].count("[TERM]") for i in range(6)] == [2, 2, 2, 2, 1, 0]
 
 
+def test_copies_hide_no_name(table):
+    """The person and the address are invented."""
+    rng = random.Random(7)
+    fill = lambda: " ".join(rng.choices(["grass", "water", "cloud", "field"], k=20))
+    beside = [f"{fill()} Zedrik jo@a.example.com {fill()}" for _ in range(3)]
+    got = personal_spans(table([*beside, *beside[:1] * 300, *(fill() for _ in range(60))])).collect()
+    assert {r.doc_id: [x.value for x in r.extra] for r in got} == {i: ["Zedrik"] * (i < 303) for i in range(363)}
+
+
 def test_notices_and_ordinary_lines(table):
     rng = random.Random(6)
     plain = [" ".join(rng.choices(["this", "work", "under", "the", "use", "terms", "river"], k=9)) for _ in range(300)]
