@@ -1,7 +1,7 @@
 """Language identification with Bloom filters whose slots hold language bits.
 
 One table of slots serves all languages: bit l of a slot says that language l
-has an n-gram hashing there. The AND of an n-gram's slots is thus the set of all
+has an n-gram hashing there. A slot has as many 64-bit words as that takes. The AND of an n-gram's slots is thus the set of all
 languages that (may) contain it. A text's hits are counted per language,
 corrected by the share of hits that chance alone would give, and the language
 with the highest corrected share wins.
@@ -27,7 +27,7 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 GRAM = 4
 SLOTS_LOG2 = 19
 PIECE = 1 << 20
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 #: How rarely chance may make any language sure of a text.
 FALSE_ALARM = 1e-6
 #: The least part of a language's usual share that a text of it must reach.
@@ -74,12 +74,21 @@ class LanguageFilter:
     def __init__(self, grams: dict[str, np.ndarray], usual: dict[str, float]):
         self.languages = sorted(grams)
         self.usual = np.array([usual[lang] for lang in self.languages])
-        self.slots = np.zeros(1 << SLOTS_LOG2, np.uint64)
-        for bit, lang in enumerate(self.languages):
+        self.slots = np.zeros((-(-len(self.languages) // WORD_BITS), 1 << SLOTS_LOG2), np.uint64)
+        for i, lang in enumerate(self.languages):
+            word, bit = divmod(i, WORD_BITS)
             for at in _slots(grams[lang]):
-                self.slots[at] |= np.uint64(1 << bit)
-        filled = [np.mean((self.slots >> np.uint64(b)) & np.uint64(1)) for b in range(len(self.languages))]
-        self.chance = np.array(filled) ** 2
+                self.slots[word][at] |= np.uint64(1 << bit)
+        everywhere = np.arange(1 << SLOTS_LOG2)
+        self.chance = np.array([np.mean(k) for k in self._known(everywhere, everywhere)]) ** 2
+
+    def _known(self, one: np.ndarray, two: np.ndarray):
+        """For each language, which n-grams with slots ``one`` and ``two`` it may have."""
+        for i in range(len(self.languages)):
+            word, bit = divmod(i, WORD_BITS)
+            if bit == 0:
+                found = self.slots[word][one] & self.slots[word][two]
+            yield (found & np.uint64(1 << bit)) != 0
 
     def judge(self, text: str | None) -> tuple[str, float, bool]:
         """The language, its corrected share of n-grams, 0 to 1, and whether it is
@@ -90,12 +99,9 @@ class LanguageFilter:
         for piece in _pieces(text):
             # Repeats of an n-gram hit together, so only different ones are evidence.
             grams, times = np.unique(_gram_hashes(piece), return_counts=True)
-            one, two = _slots(grams)
-            found = self.slots[one] & self.slots[two]
-            known = [(found & np.uint64(1 << b)) != 0 for b in range(len(self.languages))]
             n += int(times.sum())
-            hits += [times[k].sum() for k in known]
-            different = np.array([np.count_nonzero(k) for k in known])
+            all_hits, different = np.array([(times[k].sum(), np.count_nonzero(k)) for k in self._known(*_slots(grams))]).T
+            hits += all_hits
             evidence = np.maximum(evidence, _evidence(different, len(grams), self.chance))
         share = np.clip((hits / max(n, 1) - self.chance) / (1 - self.chance), 0, 1)
         best = int(np.argmax(share))
@@ -112,14 +118,14 @@ def learn_filter(labelled: DataFrame, docs_per_language: int = 3000, grams_per_l
                  seed: int = 7) -> LanguageFilter:
     """Learn from ``text, lang`` of a sample of about ``docs_per_language``
     documents of each language, drawn by a seeded hash, its most frequent
-    ``grams_per_language`` n-grams. At most 64 languages (the most frequent)
-    fit the slots, which bounds what reaches the driver.
+    ``grams_per_language`` n-grams. Every labelled language is learned; each
+    brings at most that many numbers to the driver.
 
     The share that new texts usually reach is taken from the same counts: an
     n-gram seen in one document only would not have been known to it.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy("lang").count().orderBy(F.col("count").desc(), "lang").limit(MAX_LANGUAGES).collect()
+    counts = known.groupBy("lang").count().collect()
     if not counts:
         return LanguageFilter({}, {})
     rate = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, docs_per_language / r["count"]))])
@@ -150,7 +156,7 @@ def learn_filter(labelled: DataFrame, docs_per_language: int = 3000, grams_per_l
 
 def identify(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     """``docs`` with a struct column ``found`` (``lang``, ``score``, ``sure``)
-    from the whole text alone. The filter sent to the tasks has a fixed size (4 MB)."""
+    from the whole text alone. The filter sent to the tasks has 4 MB for every 64 languages."""
     shared = docs.sparkSession.sparkContext.broadcast(languages)
 
     @F.pandas_udf("lang string, score double, sure boolean")

@@ -94,6 +94,15 @@ def test_language_of_unseen_texts(spark, table):
     assert learn_filter(taught.limit(0)).predict("abc") == ("und", 0.0)
 
 
+def test_every_labelled_language_is_learned(spark):
+    """The languages are made up, each from three letters of its own."""
+    rng = random.Random(12)
+    say = lambda i: " ".join("".join(chr(0x4E00 + 3 * i + rng.randrange(3)) for _ in range(5)) for _ in range(40))
+    taught = spark.createDataFrame([(say(i), f"x{i}") for i in range(150) for _ in range(3)], "text string, lang string")
+    languages = learn_filter(taught)
+    assert all(languages.predict(say(i))[0] == f"x{i}" for i in range(150))
+
+
 def test_documents_in_languages_never_learned_go(spark, table):
     """All words are made up from letters of each script."""
     rng = random.Random(3)
