@@ -3,8 +3,9 @@
 A sparse logistic regression over words and word pairs, trained here on common
 licence notices against ordinary paragraphs, names the family of a paragraph. It has
 a class for everything else, and a calibrated probability below which a paragraph
-counts as unknown. A prediction stands only if the paragraph also matches one of the
-family's notices word for word in large part.
+counts as unknown. A prediction stands only if the paragraph also holds most of what
+tells the family from others in one of its names or notices; words that all licences
+share, such as "released under the", do not count there.
 """
 
 from __future__ import annotations
@@ -33,17 +34,27 @@ NOTICES = {
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy",
     ],
     "BSD": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
+        "Redistribution and use in source and binary forms, with or without modification",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ],
+    "LGPL": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation",
+    ],
+    "AGPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation",
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
@@ -60,6 +71,40 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
 }
+#: Full names of each family's licences, and short ones that only count after words such as "under".
+NAMES = {
+    "Apache-2.0": (["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache Software License"],
+                   ["Apache-2.0", "Apache 2.0"]),
+    "MIT": (["MIT License", "MIT Licence", "MIT/X11 License", "Expat License"], ["MIT"]),
+    "BSD": (["BSD License", "BSD 3-Clause License", "BSD 2-Clause License", "3-Clause BSD License", "BSD-style license"],
+            ["BSD", "BSD-3-Clause", "BSD-2-Clause"]),
+    "GPL": (["GNU General Public License", "GNU General Public License v3.0", "GNU General Public License v2.0",
+             "GNU GPL", "GPL license"], ["GPL", "GPLv3", "GPLv2", "GPL-3.0", "GPL-2.0"]),
+    "LGPL": (["GNU Lesser General Public License", "GNU Lesser General Public License v2.1", "GNU LGPL"],
+             ["LGPL", "LGPLv3", "LGPL-2.1"]),
+    "AGPL": (["GNU Affero General Public License", "GNU Affero General Public License v3.0", "GNU AGPL"],
+             ["AGPL", "AGPLv3", "AGPL-3.0"]),
+    "MPL-2.0": (["Mozilla Public License", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+                ["MPL-2.0", "MPL 2.0"]),
+} | {
+    f"CC-{short}": ([f"CC {short}", f"CC {short} 4.0", f"CC {short} 3.0", f"Creative Commons {long}",
+                     f"Creative Commons {long} 4.0 International License", f"Creative Commons {long} 3.0 License"],
+                    [f"CC-{short}", f"CC-{short}-4.0"])
+    for short, long in {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+        "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()
+}
+DECLARING = [
+    "Licensed under the {}.", "Licensed under {}.", "Released under the {}.", "Distributed under the {}.",
+    "This work is licensed under a {}.", "This project is licensed under the terms of the {}.", "Available under {}.",
+    "The source code is published under the {}.", "License: {}", "SPDX-License-Identifier: {}", "{}",
+]
+#: Sentences that speak of a licence without declaring it.
+MENTIONING = [
+    "The {} is one of many licenses.", "Many projects prefer the {} to others.", "What does the {} allow?",
+    "A short history of the {} and its authors.", "She compared the {} with other licenses.",
+]
 UNKNOWN = "unknown"
 WORD = re.compile(r"[a-z][a-z-]*|[0-9]+(?:\.[0-9]+)*")
 
@@ -75,19 +120,33 @@ def _varied(notice: str, rng: random.Random) -> str:
     return " ".join(["see"] * rng.randint(0, 2) + words + ["copyright", "2020"][:rng.randint(0, 2)])
 
 
+def _declaring(family: str, rng: random.Random) -> str:
+    full, short = NAMES[family]
+    return rng.choice(DECLARING[:-1]).format(rng.choice(short)) if rng.random() < 0.3 else (
+        rng.choice(DECLARING).format(rng.choice(full)))
+
+
 class LicenseModel:
     """The trained weights, their vocabulary and the calibrated threshold."""
 
     def __init__(self, ordinary: list[str], copies: int = 40, steps: int = 300, seed: int = 11):
         rng = random.Random(seed)
-        self.families = [UNKNOWN, *NOTICES]
-        self.notices = {family: [_grams(n) for n in notices] for family, notices in NOTICES.items()}
-        vocabulary = sorted(frozenset().union(*(g for of in self.notices.values() for g in of)), key=str)
+        self.families = [UNKNOWN, *NAMES]
+        self.notices = {family: [_grams(n) for n in [
+            *NOTICES.get(family, []), *full, *(f"{before} {name}" for name in short for before in (
+                "under", "under the", "license", "SPDX-License-Identifier"))]] for family, (full, short) in NAMES.items()}
+        wordings = frozenset().union(*(_grams(d.format("")) for d in DECLARING + MENTIONING))
+        vocabulary = sorted(wordings.union(*(g for of in self.notices.values() for g in of)), key=str)
+        # What most families' notices hold tells nothing about the family.
+        inside = [frozenset().union(*of) | wordings for of in self.notices.values()]
+        self.telling = {g: float(np.log(len(inside) / sum(g in of for of in inside))) for g in vocabulary}
         self.column = {gram: i for i, gram in enumerate(vocabulary)}
         # Parts of notices that name no licence belong to the unknown class.
         fragments = [" ".join(rng.sample(n.split(), 3)) for of in NOTICES.values() for n in of for _ in range(copies // 4)]
-        examples = [(t, 0) for t in ordinary + fragments] + [
-            (_varied(n, rng), i) for i, of in enumerate(NOTICES.values(), 1) for n in of for _ in range(copies)]
+        mentions = [rng.choice(MENTIONING).format(rng.choice(full)) for full, _ in NAMES.values() for _ in range(copies)]
+        declared = [(_declaring(family, rng), i) for i, family in enumerate(NAMES, 1) for _ in range(6 * copies)]
+        examples = [(t, 0) for t in ordinary + fragments + mentions] + declared + [
+            (_varied(n, rng), self.families.index(family)) for family, of in NOTICES.items() for n in of for _ in range(copies)]
         rng.shuffle(examples)
         x = np.zeros((len(examples), len(vocabulary) + 1), np.float32)
         for row, (text, _) in zip(x, examples):
@@ -118,7 +177,8 @@ class LicenseModel:
         if best == 0 or chance[best] < self.threshold:
             return UNKNOWN, float(chance[best])
         found = _grams(paragraph)
-        match = max(len(found & notice) / len(notice) for notice in self.notices[self.families[best]])
+        weigh = lambda grams: sum(self.telling[g] for g in grams)
+        match = max(weigh(found & notice) / weigh(notice) for notice in self.notices[self.families[best]])
         return (self.families[best] if match >= least_match else UNKNOWN), float(chance[best])
 
 

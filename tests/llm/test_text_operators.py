@@ -160,6 +160,21 @@ def test_notices_and_ordinary_lines(table):
     assert got == {0: "MIT", 1: "Apache-2.0", 2: "", 3: "", 4: "CC-BY-NC"}
 
 
+def test_notices_in_other_words():
+    rng = random.Random(6)
+    plain = [" ".join(rng.choices(["this", "work", "under", "the", "use", "terms", "river", "mit"], k=9)) for _ in range(300)]
+    model = LicenseModel(plain)
+    want = {
+        "Licensed under the MIT License.": "MIT", "Distributed under the MIT License.": "MIT",
+        "You may use this library under the MIT license.": "MIT", "Licensed under CC BY 3.0.": "CC-BY",
+        "Licensed under the GNU General Public License v3.0.": "GPL", "All files here are released under GPLv3.": "GPL",
+        "Our code is available under the BSD 3-Clause License.": "BSD", "Shared under CC BY-SA 2.0": "CC-BY-SA",
+        "This package is distributed under the GNU Lesser General Public License.": "LGPL",
+        "Many projects prefer the MIT License to others.": "unknown", "Wir gehen mit der Gruppe under the river": "unknown",
+    }
+    assert {text: model.classify(text)[0] for text in want} == want
+
+
 def test_word_pairs_are_counted_whole_however_few_a_task_may_hold(table):
     rng = random.Random(4)
     texts = [" ".join(rng.choices(["a", "b", "c", "é", "漢"], k=rng.randrange(9))) for _ in range(60)] + [None, ""]
