@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.terms import terms
 from tarmac.operators import top_k_per_group
-from tarmac.session import cut_lineage
+from tarmac.session import stored
 from tarmac.sources.readers import read_table
 
 ROWS_AT_ONCE = 500
@@ -130,27 +130,31 @@ def document_counts(texts: DataFrame) -> DataFrame:
 
 
 def vocabulary(texts: DataFrame, least_docs: int = 30, terms_per_part: int = 200_000) -> DataFrame:
-    """``lang, term, place``: the kept terms, numbered in the order of their bytes.
-
-    Numbers grow with the terms of a language but leave gaps between the parts of
-    about ``terms_per_part`` that are sorted on their own.
-    """
-    kept = cut_lineage(document_counts(texts).where(F.col("df") >= least_docs).select("lang", "term"))
+    """``lang, term, place``: the kept terms of each language, numbered from 0 in the
+    order of their bytes. Sorted in parts, so no task holds a whole vocabulary."""
+    kept = stored(document_counts(texts).where(F.col("df") >= least_docs).select("lang", "term"))
     parts = kept.count() // terms_per_part + 1
     ordered = kept.repartitionByRange(parts, "lang", "term").sortWithinPartitions("lang", "term")
-    return cut_lineage(ordered.select("lang", "term", F.monotonically_increasing_id().alias("place")))
+    # These numbers grow with the terms but leave gaps between the sorted parts.
+    loose = stored(ordered.select("lang", "term", F.monotonically_increasing_id().alias("at")))
+    part = F.shiftright("at", 33).alias("part")
+    sizes = loose.groupBy("lang", part).agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    earlier = Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("lang", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return stored(loose.withColumn("part", part).join(starts, ["lang", "part"]).select(
+        "lang", "term", (F.col("at") + F.col("shift")).alias("place")))
 
 
-def transducers(kept: DataFrame) -> DataFrame:
-    """``lang, start, size, body``: one transducer for each sorted part of a
-    language's vocabulary; ``start`` is the place of its first term."""
+def transducers(kept: DataFrame, terms_per_part: int = 200_000) -> DataFrame:
+    """``lang, start, size, body``: one transducer for each ``terms_per_part`` terms
+    of a language; ``start`` is the place of its first term."""
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("place")
         body = pickle.dumps(Transducer([bytes(t) for t in part["term"]]))
         return pd.DataFrame({"lang": part["lang"].iloc[:1], "start": part["place"].iloc[:1], "size": len(body), "body": [body]})
 
-    return kept.groupBy("lang", F.shiftright("place", 33).alias("part")).applyInPandas(
+    return kept.groupBy("lang", F.floor(F.col("place") / terms_per_part).alias("part")).applyInPandas(
         build, "lang string, start long, size long, body binary")
 
 
@@ -161,7 +165,7 @@ def _loads(parts: list, most_bytes: int) -> list[list]:
         if part.size > room and loads[-1]:
             loads.append([])
             room = most_bytes
-        loads[-1].append(part.start)
+        loads[-1].append(part.key)
         room -= part.size
     return loads
 
@@ -174,10 +178,11 @@ def recount(texts: DataFrame, built: DataFrame, most_bytes: int = 128 << 20) ->
     that has the texts read once more for each further load.
     """
     context = texts.sparkSession.sparkContext
-    parts = built.select("lang", "start", "size").orderBy("lang", "start").collect()
+    built = built.withColumn("key", F.concat_ws(" ", "start", "lang"))
+    parts = built.select("key", "size").orderBy("lang", "start").collect()
     counted = []
     for load in _loads(parts, most_bytes):
-        chosen = built.where(F.col("start").isin(load)).orderBy("lang", "start").toLocalIterator()
+        chosen = built.where(F.col("key").isin(load)).orderBy("lang", "start").toLocalIterator()
         shared = context.broadcast([(r.lang, r.start, bytes(r.body)) for r in chosen])
 
         def count(batches, shared=shared):
@@ -278,18 +283,18 @@ def audit(docs: DataFrame, least_docs: int = 30, ranks: int = 50, smoothing: int
     """
     texts = _texts(docs)
     kept = vocabulary(texts, least_docs, terms_per_part)
-    counts = cut_lineage(recount(texts, cut_lineage(transducers(kept)), most_bytes))
+    counts = stored(recount(texts, stored(transducers(kept, terms_per_part)), most_bytes))
     sources = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    langs = cut_lineage(sources.groupBy("lang").agg(F.sum("total").alias("all_total"), F.count(F.lit(1)).alias("sources")).join(
+    langs = stored(sources.groupBy("lang").agg(F.sum("total").alias("all_total"), F.count(F.lit(1)).alias("sources")).join(
         kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left").fillna(0, ["terms"]))
-    width = F.greatest(F.floor(F.lit(cells) / F.col("sources")), F.lit(1))
+    # A block is no narrower than it is high, so it has no more pairs than counts.
+    width = F.greatest(F.floor(F.lit(cells) / F.col("sources")), F.col("sources"))
     used = counts.where(F.col("place") >= 0).join(langs.select("lang", "sources"), "lang").select(
         "lang", "source", "place", "n", F.call_function("div", F.col("place"), width).alias("block"))
-    used = cut_lineage(used)
     blocks = langs.join(used.select("lang", "block").distinct(), "lang", "left").fillna(-1, ["block"])
     sides = sources.join(blocks.drop("sources"), "lang")
     sides = sides.toDF(*sides.columns)
-    found = cut_lineage(sides.groupBy("lang", "block").cogroup(used.groupBy("lang", "block")).applyInPandas(
+    found = stored(sides.groupBy("lang", "block").cogroup(used.groupBy("lang", "block")).applyInPandas(
         _compare(smoothing, ranks), "lang string, source string, other string, place long, value long"))
     pairs = found.where(F.col("place") < 0).groupBy("lang", "source", "other").agg(F.sum("value").alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "other"))
