@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.terms import terms
 from tarmac.operators import top_k_per_group
-from tarmac.session import cut_lineage
+from tarmac.session import stored
 from tarmac.sources.readers import read_table
 
 ROWS_AT_ONCE = 500
@@ -117,7 +117,7 @@ def _visit(owner: int, k: int, last: bool):
 
 
 def search(docs: DataFrame, items: DataFrame, k: int = 10, items_per_bundle: int = 256,
-           postings_per_part: int = 2_000_000) -> DataFrame:
+           postings_per_part: int = 1_000_000) -> DataFrame:
     """``item_id, rank, doc_id, score``: the ``k`` documents of highest score above
     0 for each item, equal scores by ``doc_id``.
 
@@ -130,11 +130,11 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10, items_per_bundle: int
     Documents are dealt into parts by their number of postings, and each part
     meets each bundle on its own: no term's postings gather in one task.
     """
-    asked = cut_lineage(term_counts(items.select("item_id", "text").distinct(), "item_id")
+    asked = stored(term_counts(items.select("item_id", "text").distinct(), "item_id")
                         .groupBy("item_id", "term").agg(F.sum("tf").alias("repeats")))
-    numbers = cut_lineage(asked.select("term").distinct().select("term", F.monotonically_increasing_id().alias("t")))
+    numbers = stored(asked.select("term").distinct().select("term", F.monotonically_increasing_id().alias("t")))
     whole = F.col("term") == F.lit(WHOLE)
-    found = cut_lineage(term_counts(docs.where(F.col("doc_id").isNotNull()), "doc_id").join(
+    found = stored(term_counts(docs.where(F.col("doc_id").isNotNull()), "doc_id").join(
         numbers.union(numbers.sparkSession.createDataFrame([(WHOLE, -1)], "term binary, t long")).where(
             ~whole | (F.col("t") == -1)), "term").select("t", "doc_id", "row", "n", "tf"))
     n_docs, n_terms, n_postings = found.agg(
@@ -146,12 +146,12 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10, items_per_bundle: int
     postings = found.where(F.col("t") >= 0).withColumn("share", share)
     weight = F.floor(1000 * F.log((2 * n_docs + 2).cast("double") / (2 * F.col("df") + 1)))
     owner = sum((F.col("df") > edge * n_docs).cast("int") for edge in OWNED_UP_TO)
-    rated = cut_lineage(postings.groupBy("t").agg(F.count(F.lit(1)).alias("df"), F.max("share").alias("top"))
+    rated = stored(postings.groupBy("t").agg(F.count(F.lit(1)).alias("df"), F.max("share").alias("top"))
                         .select("t", weight.alias("weight"), owner.alias("owner"), (weight * F.col("top")).alias("most")))
 
     entry = F.struct("t", "repeats", "owner", "most")
     wanted = asked.join(numbers, "term").join(rated, "t").groupBy("item_id").agg(F.collect_list(entry).alias("x"))
-    wanted = cut_lineage(wanted.select("item_id", F.monotonically_increasing_id().alias("item"), "x"))
+    wanted = stored(wanted.select("item_id", F.monotonically_increasing_id().alias("item"), "x"))
     bundles = max(1, -(-wanted.count() // items_per_bundle))
     parts = max(1, -(-n_postings // postings_per_part))
     bundle_of = F.pmod(F.xxhash64("item"), F.lit(bundles))
