@@ -18,11 +18,11 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
-import regex
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.texts import Splitter, id_lists, in_place_of_text
 from tarmac.llm.token_counts import _byte_letters as byte_letters
 from tarmac.sources.readers import read_table
 
@@ -31,18 +31,8 @@ WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Stands for the end of a word; no byte is written as this letter.
 END = "\n"
 NEVER = 1 << 60
-MOST_PAIRS = 1_000_000
-MOST_WORD_BYTES = 96 << 20
-
-
-def _latin_pattern(pattern: str) -> str:
-    """``pattern`` with its character classes spelled out for U+0000 to U+00FF,
-    as Python's own, faster, matcher has no such classes."""
-    for name in (r"\p{L}", r"\p{N}", r"\s"):
-        members = "".join(f"\\x{c:02x}" for c in range(256) if regex.match(name, chr(c)))
-        pattern = re.sub(rf"(\[[^\]]*){re.escape(name)}", lambda m: m[1] + members, pattern)
-        pattern = pattern.replace(name, f"[{members}]")
-    return pattern
+MOST_PAIRS = 300_000
+MOST_WORD_BYTES = 80 << 20
 
 
 class WordPieces:
@@ -77,13 +67,13 @@ class WordPieces:
             if not self.parts[i] or self._apart(*self.parts[i], i):
                 self.entries.add_word(text, i)
         self.entries.make_automaton()
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[tuple[int | None, int], bool] = {}
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.special = {text: array("i", [i]).tobytes() for text, i in special.items()}
         longest_first = sorted(map(re.escape, special), key=len, reverse=True)
         self.marks = re.compile(f"({'|'.join(longest_first)})") if special else None
         self.names = {i: name for name, i in vocabulary.items()} | {i: text for text, i in special.items()}
-        self.split, self.latin_split = regex.compile(WORD), re.compile(_latin_pattern(WORD))
+        self.split = Splitter(WORD)
         self.known: dict[str, bytes] = {}
         self.room = MOST_WORD_BYTES
 
@@ -134,13 +124,11 @@ class WordPieces:
         return ids
 
     def _words(self, text: str) -> list[str]:
-        """The words of a text: composed (NFC), each letter in lower case."""
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            # Lower case letter by letter: a capital sigma at a word's end is no exception.
-            return self.split.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-        return self.latin_split.findall(text.lower())
+        """The words of a text: composed (NFC), each letter in lower case. A capital
+        sigma at a word's end is no exception."""
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        return self.split(text.lower())
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; none for a null or empty one. The string
@@ -164,35 +152,26 @@ def word_pieces(path: str) -> WordPieces:
     return WordPieces(path)
 
 
-def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` with ``piece_ids``, the tokens of the whole text. Null and empty
-    texts have no tokens; repeated rows are encoded alike; no rows give none.
-    A column already named ``piece_ids`` is replaced."""
-
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        encode = word_pieces(vocabulary).encode
-        return pd.Series([encode(t) for t in texts], dtype="object")
+def encoded(docs: DataFrame, vocabulary: str, decode: bool = False) -> DataFrame:
+    """``docs`` with ``piece_ids``, the tokens of the whole text, in place of ``text``;
+    with ``decode`` also ``decoded``, the text that they stand for.
 
-    return docs.withColumn("piece_ids", ids("text"))
-
-
-def decoded(tokens: DataFrame, vocabulary: str) -> DataFrame:
-    """``tokens`` with ``decoded``, the text that its column ``piece_ids`` stands for."""
+    Null and empty texts have no tokens; repeated rows are encoded alike; no rows
+    give none. Columns of these two names are replaced.
+    """
 
-    @F.pandas_udf("string")
-    def content(ids: pd.Series) -> pd.Series:
-        decode = word_pieces(vocabulary).decode
-        return pd.Series([decode(i) for i in ids], dtype="object")
+    def work(texts):
+        pieces = word_pieces(vocabulary)
+        ids = [pieces.encode(t) for t in texts]
+        return [id_lists(ids), *([pa.array(map(pieces.decode, ids), pa.string())] if decode else [])]
 
-    return tokens.withColumn("decoded", content("piece_ids"))
+    return in_place_of_text(docs, "piece_ids array<int>" + ", decoded string" * decode, work)
 
 
 def piece_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: the tokens of each text
     and what they decode to, as digests that show any difference."""
-    tokens = decoded(encoded(docs.select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
-    return tokens.select(
+    return encoded(docs.select("doc_id", "text"), vocabulary, decode=True).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("piece_ids", " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
