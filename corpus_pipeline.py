@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.byte_pairs import token_digests
+from tarmac.llm.byte_pairs import encoded
 from tarmac.llm.language_id import identify, learn_filter
 from tarmac.llm.mixing import mixed_documents
 from tarmac.llm.personal_data import redacted_documents
@@ -25,8 +25,8 @@ from tarmac.sources.readers import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; ``lang`` becomes the
     language found. Texts in other languages and texts too short to tell go."""
-    found = identify(docs, learn_filter(docs))
-    return found.where("found.sure").withColumn("lang", F.col("found.lang")).drop("found")
+    found = identify(docs.select(F.struct("*").alias("doc"), "text"), learn_filter(docs))
+    return found.where("found.sure").select(F.col("doc").withField("lang", F.col("found.lang")).alias("doc")).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    """The documents with the token ids of their texts, ``ids``, in place of the texts."""
+    return encoded(docs.drop("n_chars"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
 STAGES = [
