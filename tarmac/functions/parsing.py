@@ -44,11 +44,10 @@ def parse_number(text) -> Column:
 def whole_number(value) -> Column:
     """A double truncated toward zero to a long (-5.7 gives -5); null stays null.
 
-    From 2**53 on a double no longer holds every whole number, so such figures
-    count as unreadable too.
+    Figures that a long cannot hold count as unreadable.
     """
     c = as_column(value)
-    return F.when(F.abs(c) < F.lit(float(1 << 53)), F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c)))
+    return F.when(F.abs(c) < F.lit(float(1 << 63)), F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c)))
 
 
 def parse_whole(text) -> Column:

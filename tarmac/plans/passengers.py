@@ -131,7 +131,7 @@ def passenger_delay_minutes(raw_flights: DataFrame, raw_segments: DataFrame) ->
         known = known & F.col(k).isNotNull()
     carried = raw_segments.select(
         "carrier", "origin", "dest",
-        (parse_whole(F.col("year")) * 100 + parse_whole(F.col("month"))).alias("month"),
+        (parse_whole(F.col("year")).cast("long") * 100 + parse_whole(F.col("month"))).try_cast("int").alias("month"),
         parse_number(F.col("passengers")).alias("p"),
     ).where(known & F.col("p").isNotNull()).groupBy(*keys).agg(F.sum("p").alias("p"))
     late = raw_flights.select(

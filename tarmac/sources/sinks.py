@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,7 +165,7 @@ def write_items(df: DataFrame, client_factory: Callable[[], object], batch_size:
     """Exports rows to an outside key-value store from the executors.
 
     Each task opens one client with ``client_factory()``, sends its rows as
-    field-name-to-text maps in batches of ``batch_size`` through
+    field-name-to-text maps, without null fields, in batches of ``batch_size`` through
     ``client.put_items(list_of_dicts)``, and closes the client (if it has a
     ``close`` method) even when sending fails.
     """
@@ -175,7 +176,7 @@ def write_items(df: DataFrame, client_factory: Callable[[], object], batch_size:
         try:
             batch = []
             for row in rows:
-                batch.append({n: (None if row[n] is None else str(row[n])) for n in names})
+                batch.append({n: str(row[n]) for n in names if row[n] is not None})
                 if len(batch) >= batch_size:
                     client.put_items(batch)
                     batch = []
@@ -187,3 +188,21 @@ def write_items(df: DataFrame, client_factory: Callable[[], object], batch_size:
                 close()
 
     df.foreachPartition(send)
+
+
+def read_items(spark: SparkSession, client_factory: Callable[[], object], columns: Iterable[str],
+               parts: int = 8) -> DataFrame:
+    """The items of an outside key-value store, as text ``columns``.
+
+    Each task opens one client and reads its share of the store through
+    ``client.read_items(part, parts)``, which gives field-name-to-text maps.
+    """
+    names = list(columns)
+
+    def read(batches):
+        for batch in batches:
+            for part in batch["id"]:
+                items = client_factory().read_items(int(part), parts)
+                yield pd.DataFrame([[item.get(n) for n in names] for item in items], columns=names, dtype=object)
+
+    return spark.range(0, parts, 1, parts).mapInPandas(read, ", ".join(f"{n} string" for n in names))

@@ -2,8 +2,9 @@
 
 import os
 
-from tarmac.functions import parse_date, row_to_item, valid_airport
+from tarmac.functions import parse_date, row_to_item, valid_airport, whole_number
 from tarmac.operators import best_by, departs_after, departs_before, mean_by, on_route, sum_by
+from tarmac.plans.passengers import passenger_delay_minutes
 from tarmac.plans.passengers import airport_passengers
 from tarmac.plans.quality import read_clean, read_quarantine, write_validated
 from tarmac.sources.readers import read_table
@@ -62,3 +63,15 @@ def test_items_reach_the_store_in_batches(spark, scratch):
     df = spark.range(5).selectExpr("cast(id as string) k", "id v").coalesce(1)
     write_items(df, FileClient, batch_size=2)
     assert sorted(os.listdir(scratch)) == ["0", "2", "4"]
+
+
+def test_figures_count_as_long_as_a_long_holds_them(spark):
+    df = spark.createDataFrame([(9.1e18,), (-(2.0**53),), (9.3e18,), (float("nan"),)], "x double")
+    assert [r[0] for r in df.select(whole_number("x")).collect()] == [9_100_000_000_000_000_000, -(2**53), None, None]
+
+
+def test_an_impossible_year_takes_no_part(spark):
+    flights = spark.createDataFrame([("AA", "A", "B", "2020-01-05", "4.0")], "carrier string, origin string, dest string, flight_date string, arr_delay string")
+    segments = spark.createDataFrame([("AA", "A", "B", "99999999", "1", "5"), ("AA", "A", "B", "2020", "1", "7.5")],
+                                     "carrier string, origin string, dest string, year string, month string, passengers string")
+    assert [tuple(r) for r in passenger_delay_minutes(flights, segments).collect()] == [("AA", 202001, 7.5, 30.0, 4.0)]
