@@ -9,13 +9,15 @@ executor recomputes at most those few steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import is_one
+from tarmac.operators import known
 from tarmac.operators.components import connected_groups
 from tarmac.plans.normalize import flights_table
-from tarmac.session import cut_lineage
+from tarmac.session import cut_lineage, stored
+from tarmac.sources.readers import read_table
 
 
 def route_weights(flights: DataFrame) -> DataFrame:
@@ -123,6 +125,32 @@ def busiest_origin(flights: DataFrame) -> str:
     return row[0]
 
 
+def airport_core_levels(flights: DataFrame) -> DataFrame:
+    """How busy a group of airports, all busy with each other, each airport belongs to.
+
+    ``links`` counts an airport's flights from and to others. ``core`` is the largest k
+    for which it lies in a group where every airport has at least k links within.
+    Levels start at ``links`` and sink: each round an airport keeps the largest k for
+    which its links to airports of level k or more number at least k. They settle at
+    the core. A round reads one row for each pair of airports, not each flight.
+    """
+    flown = known(flights, "origin", "dest").where(F.col("origin") != F.col("dest")).groupBy("origin", "dest").count()
+    ends = F.explode(F.array(F.struct(F.col("origin").alias("airport"), F.col("dest").alias("other")),
+                             F.struct(F.col("dest").alias("airport"), F.col("origin").alias("other"))))
+    pairs = stored(flown.select(ends.alias("x"), "count").groupBy("x.airport", "x.other").agg(F.sum("count").alias("n")))
+    links = pairs.groupBy("airport").agg(F.sum("n").alias("links"))
+    levels = stored(links.select("airport", F.col("links").alias("core")))
+    above = Window.partitionBy("airport").orderBy(F.col("core").desc())
+    total = None
+    while (now := levels.agg(F.sum("core")).first()[0]) != total:
+        total = now
+        met = pairs.join(levels.select(F.col("airport").alias("other"), "core"), "other")
+        # Other airports of one level count together: the window takes in all ties.
+        reached = met.withColumn("k", F.least("core", F.sum("n").over(above)))
+        levels = stored(reached.groupBy("airport").agg(F.max("k").alias("core")))
+    return links.join(levels, "airport").select("airport", "links", "core")
+
+
 def run_airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return airport_pagerank(flights_table(spark, folder))
 
@@ -134,3 +162,7 @@ def run_airport_reachability(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_connected_airport_groups(spark: SparkSession, folder: str) -> DataFrame:
     return connected_airport_groups(flights_table(spark, folder))
+
+
+def run_airport_core_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return airport_core_levels(read_table(spark, folder, "ontime"))

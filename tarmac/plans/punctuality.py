@@ -86,6 +86,32 @@ def top_destinations_by_airport(flights: DataFrame, k: int = 10, metric: str = "
     return _top_by_airport(flights, "dest", k, metric)
 
 
+def fair_carrier_ranking_by_airport(flights: DataFrame, tie: float = 1e-9) -> DataFrame:
+    """Each airport's carriers by their share of departures not early, with shares of
+    few flights drawn towards the overall share, so that one lucky flight does not lead.
+
+    ``score`` is the share that a beta prior expects after seeing the group's flights.
+    The prior's mean is the overall share; its strength comes from how much more the
+    groups' shares differ than chance alone explains (the moments of ``r``). Scores
+    within ``tie`` of each other share a rank. Only three sums reach the driver.
+    """
+    groups = airport_item_counts(flights, "carrier").withColumn("share", ratio("hits", "total"))
+    n, share = F.col("total"), F.col("share")
+    every, size, hits, squares, spread = groups.agg(
+        F.count(F.lit(1)), F.sum("total"), F.sum("hits"), F.sum(n * n.cast("double")), F.sum(n * share * share)).first()
+    r = 0.0
+    if every and 0 < hits < size:
+        p = hits / size
+        above_chance = (spread - size * p * p) / (p * (1 - p)) - (every - 1)
+        room = size - squares / size - (every - 1)
+        r = min(max(above_chance / room, 0.0), 1.0) if room else 0.0
+    overall = hits / size if every else 0.0
+    score = (r * F.col("hits") + (1 - r) * overall) / (r * n + 1 - r)
+    higher = F.expr(f"count(1) over (partition by origin order by score desc range between unbounded preceding and {tie:.12f}D preceding)")
+    return groups.withColumn("score", score).select(
+        F.col("origin").alias("airport"), "carrier", n.alias("flights"), "share", "score", (higher + 1).cast("int").alias("rank"))
+
+
 def carrier_route_performance(flights: DataFrame, metric: str = "not_early") -> DataFrame:
     """Per (carrier, origin, dest): flights with a known arrival delay and the
     share of them not arriving early."""
@@ -247,3 +273,7 @@ def run_cancellation_rate_by_carrier(spark: SparkSession, folder: str) -> DataFr
 
 def run_delay_cause_totals(spark: SparkSession, folder: str) -> DataFrame:
     return delay_cause_totals(read_table(spark, folder, "ontime"))
+
+
+def run_fair_carrier_ranking_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return fair_carrier_ranking_by_airport(flights_table(spark, folder))

@@ -61,11 +61,17 @@ def read_keyed(spark: SparkSession, table: str, schema: str | None = None) -> Da
     return spark.read.parquet(_version_path(table, versions[-1]))
 
 
-def write_version(df: DataFrame, table: str) -> int:
-    """Writes ``df`` as the next version of a keyed table; returns its number."""
-    spark = df.sparkSession
-    versions = committed_versions(spark, table)
-    n = (versions[-1] + 1) if versions else 1
+def read_version_before(spark: SparkSession, table: str, n: int) -> DataFrame | None:
+    """The newest committed version numbered below ``n``, or None if there is none."""
+    versions = [v for v in committed_versions(spark, table) if v < n]
+    return spark.read.parquet(_version_path(table, versions[-1])) if versions else None
+
+
+def write_version(df: DataFrame, table: str, n: int | None = None) -> int:
+    """Writes ``df`` as version ``n`` of a keyed table, by default the next one;
+    returns its number. A version that exists is replaced."""
+    if n is None:
+        n = max(committed_versions(df.sparkSession, table), default=0) + 1
     df.write.mode("overwrite").parquet(_version_path(table, n))
     return n
 

@@ -76,3 +76,20 @@ def test_multi_leg_matches_brute_force(spark, sf001):
     for day in want:
         assert got[day][0] == want[day][0]
         assert got[day][1] == want[day][1]
+
+
+def test_multi_leg_search_through_a_hub(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(900):
+        origin, dest = rng.choice([("AAA", "HUB"), ("HUB", "BBB"), ("HUB", "CCC"), ("CCC", "BBB"), ("HUB", "AAA"), ("AAA", "CCC")])
+        rows.append((origin, dest, f"C{i % 7}", dt.date(2020, 1, rng.randint(1, 6)), f"{rng.randint(0, 23):02}{rng.randint(0, 59):02}",
+                     0.0, float(rng.randint(-60, 200)), str(rng.randint(30, 400))))
+    flights = spark.createDataFrame(rows, "origin string, dest string, carrier string, flight_date date, dep_time string, "
+                                          "dep_delay double, arr_delay double, actual_elapsed_time string")
+    legs = [r for r in _timed_legs(flights).collect() if r.origin != "BBB"]
+    for lo, hi in ((45, 720), (60, 90), (0, 0)):
+        want = brute_force(legs, "AAA", "BBB", 3, lo, hi)
+        got = {r.trip[-10:]: (r.total_delay, r.legs) for r in
+               min_delay_multi_leg_trip(flights, "AAA", "BBB", 3, lo, hi).collect()}
+        assert got == {str(day): (x[0], x[1]) for day, x in want.items()}

@@ -1,9 +1,17 @@
 """Route-network analyses against brute-force answers on small graphs."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from tarmac.plans.network import airport_pagerank, airport_reachability, connected_airport_groups
+from tarmac.plans.network import (
+    airport_core_levels,
+    airport_pagerank,
+    airport_reachability,
+    connected_airport_groups,
+)
 
 # Made-up routes: a chain with a cycle, a dangling airport and a separate pair.
 ROUTES = [("A", "B"), ("A", "B"), ("B", "C"), ("C", "A"), ("C", "D"), ("E", "F"), ("a", "A")]
@@ -54,3 +62,28 @@ def test_reachability_counts_fewest_legs(spark, flights):
 def test_connected_groups_use_smallest_code(flights):
     got = {r.airport: r.group_id for r in connected_airport_groups(flights).collect()}
     assert got == {"A": "A", "B": "A", "C": "A", "D": "A", "a": "A", "E": "E", "F": "E"}
+
+
+def test_core_levels_equal_plain_peeling(spark):
+    rng = random.Random(8)
+    codes = [f"A{i:02}" for i in range(40)]
+    flights = [(rng.choice(codes[:1 + int(40 * rng.random() ** 2)]), rng.choice(codes)) for _ in range(900)]
+    flights += [("HUB", rng.choice(codes)) for _ in range(500)] + [(None, "A00"), ("A00", None), ("A01", "A01")]
+    between = Counter()
+    for a, b in flights:
+        if a and b and a != b:
+            between[a, b] += 1
+            between[b, a] += 1
+    links = Counter()
+    for (a, _), n in between.items():
+        links[a] += n
+    core, left, k = {}, dict(links), 0
+    while left:
+        least = min(left, key=left.get)
+        k = max(k, left.pop(least))
+        core[least] = k
+        for other in left:
+            left[other] -= between[least, other]
+    got = {r.airport: (r.links, r.core) for r in airport_core_levels(
+        spark.createDataFrame(flights, "origin string, dest string")).collect()}
+    assert got == {a: (links[a], core[a]) for a in links}
