@@ -132,11 +132,11 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10, items_per_bundle: int
     """
     asked = stored(term_counts(items.select("item_id", "text").distinct(), "item_id")
                         .groupBy("item_id", "term").agg(F.sum("tf").alias("repeats")))
-    numbers = stored(asked.select("term").distinct().select("term", F.monotonically_increasing_id().alias("t")))
-    whole = F.col("term") == F.lit(WHOLE)
+    whole = F.when(F.col("term") == F.lit(WHOLE), -1)
+    numbers = stored(asked.select("term").union(asked.sparkSession.createDataFrame([(WHOLE,)], "term binary")).distinct()
+                     .select("term", F.coalesce(whole, F.monotonically_increasing_id()).alias("t")))
     found = stored(term_counts(docs.where(F.col("doc_id").isNotNull()), "doc_id").join(
-        numbers.union(numbers.sparkSession.createDataFrame([(WHOLE, -1)], "term binary, t long")).where(
-            ~whole | (F.col("t") == -1)), "term").select("t", "doc_id", "row", "n", "tf"))
+        numbers, "term").select("t", "doc_id", "row", "n", "tf"))
     n_docs, n_terms, n_postings = found.agg(
         F.count(F.when((F.col("t") == -1) & (F.col("n") > 0), 1)), F.sum(F.when(F.col("t") == -1, F.col("n"))),
         F.count(F.lit(1))).first()
