@@ -4,6 +4,7 @@ import os
 import random
 
 import corpus_pipeline
+import numpy as np
 from corpus_samples import vocabulary
 from pyspark.sql import functions as F
 from tarmac.llm.byte_pairs import BytePairs
@@ -25,7 +26,6 @@ def test_stages_keep_clean_documents_and_give_their_tokens(spark, scratch, vocab
     got = corpus_pipeline.run(spark, scratch)
     assert "text" not in got.columns and {"doc_id", "lang", "source", "found", "ids"} <= set(got.columns)
     pairs, texts = BytePairs(vocabulary("byte_bpe_multi_50k.tiktoken")), {r[0]: r[1] for r in rows}
-    import numpy as np
     found = {r.doc_id: pairs.decode(np.array(r.ids)).decode() for r in got.select("doc_id", "ids").collect()}
     assert {200, 201, 202}.isdisjoint(found) and len(found) >= 90
     assert all(text == texts[i] for i, text in found.items() if i < 200)
