@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import delay_flag, month_number, parse_number, parse_whole, ratio
+from tarmac.functions import delay_flag, is_one, month_number, parse_number, parse_whole, ratio
 from tarmac.operators import known, rate_by, top_k, top_k_per_group
-from tarmac.plans.normalize import flights_table
+from tarmac.plans.normalize import flights_table, normalize_flights
+from tarmac.plans.quality import record_digest
 from tarmac.sources.readers import read_table
 
 
@@ -227,6 +228,35 @@ def delay_cause_totals(raw_flights: DataFrame) -> DataFrame:
     )
 
 
+MONTHLY_COUNTS = ["flights", "cancelled", "diverted", "on_time"]
+
+
+def monthly_counts(raw_flights: DataFrame) -> DataFrame:
+    """Per month (yyyymm), carrier and origin airport: flights, and those cancelled,
+    diverted and on time (known to have arrived less than 15 minutes late)."""
+    rows = known(normalize_flights(raw_flights, extra=["cancelled", "diverted"]), "flight_date", "carrier", "origin")
+    return rows.groupBy(month_number("flight_date").alias("month"), "carrier", F.col("origin").alias("airport")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(is_one(F.col("cancelled"))).alias("cancelled"),
+        F.count_if(is_one(F.col("diverted"))).alias("diverted"), F.count_if(F.col("arr_delay") < 15).alias("on_time"))
+
+
+def monthly_report(counts: DataFrame) -> DataFrame:
+    """``monthly_counts``, of one or several loads, added up per month, carrier and
+    airport, with totals: null stands for all carriers or all airports.
+
+    A flight without a known arrival delay is not on time."""
+    levels = [["month", "carrier", "airport"], ["month", "carrier"], ["month", "airport"], ["month"]]
+    sums = counts.groupingSets([[F.col(c) for c in level] for level in levels], *[F.col(c) for c in levels[0]]).agg(
+        *[F.sum(c).alias(c) for c in MONTHLY_COUNTS])
+    return sums.withColumn("on_time_share", ratio(F.col("on_time"), F.col("flights")))
+
+
+def run_monthly_punctuality_report(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_table(spark, folder, "ontime")
+    fields = ["flight_date", "carrier", "origin", "dest", "dep_time", "dep_delay", "arr_delay", "cancelled", "diverted"]
+    return monthly_report(monthly_counts(raw.select(record_digest(raw).alias("record"), *fields).dropDuplicates(["record"])))
+
+
 def run_carrier_performance(spark: SparkSession, folder: str) -> DataFrame:
     return carrier_performance(flights_table(spark, folder))
 

@@ -21,7 +21,7 @@ skipping none.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,22 +212,50 @@ def top_lines_job(spark: SparkSession, landing: str, checkpoint: str, k: int = 1
     return on_batch(counts, publish, checkpoint, "complete", trigger, "top_lines")
 
 
-def interval_line_count_job(spark: SparkSession, landing: str, checkpoint: str,
+INTERVAL_COUNTS = "window_start timestamp, n bigint, day date, batch bigint"
+
+
+def interval_line_count_job(spark: SparkSession, landing: str, table: str, checkpoint: str,
                             since: dt.datetime | None = None, interval: str = "10 seconds",
                             sink: BatchSink | None = None, trigger: str | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Lines of text files landing at or after ``since`` (default: the job's
     first start), counted per ``interval`` of landing time.
 
-    After each trigger the counts so far are printed (or handed to ``sink``),
-    one row for each interval, however many triggers its files took. The start
-    is kept beside the checkpoint, so files that land while the job is stopped
-    are counted when it resumes. By default it looks once per ``interval``."""
+    The stream keeps no state. Each trigger adds the counts of its own lines to the
+    folder ``table`` (a replayed trigger replaces them) and prints, or hands to
+    ``sink``, the intervals it touched, with all their lines so far. An interval whose
+    files take several triggers is printed by each; ``read_interval_counts`` gives
+    every interval once. The start is kept beside the checkpoint, so files that land
+    while the job is stopped are counted when it resumes. By default it looks once per
+    ``interval``."""
     first = (since or dt.datetime.now(dt.timezone.utc)).isoformat()
     start = dt.datetime.fromisoformat(remembered(spark, f"{checkpoint.rstrip('/')}-start", first))
     lines = read_new_line_files(spark, landing, start, max_files_per_trigger)
-    return on_batch(interval_line_count(lines, interval), sink or printing_sink(), checkpoint, "complete",
-                    trigger or interval, "interval_line_count")
+    out = sink or printing_sink()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int"))
+        counts = interval_line_count(batch, interval).withColumns(
+            {"day": day, "batch": F.lit(batch_id).cast("long")}).persist()
+        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(table))
+        days = [str(row.day) for row in counts.select("day").distinct().collect()]
+        if days:
+            touched = read_interval_counts(batch.sparkSession, table, days).join(
+                F.broadcast(counts.select("window_start")), "window_start", "left_semi")
+            out(touched.orderBy("window_start"), batch_id)
+        counts.unpersist()
+
+    return on_batch(lines, publish, checkpoint, "append", trigger or interval, "interval_line_count")
+
+
+def read_interval_counts(spark: SparkSession, table: str, days: Iterable[str] | None = None) -> DataFrame:
+    """``window_start, n``: lines per interval, as counted by ``interval_line_count_job``,
+    of all days or of the given ones (yyyy-MM-dd)."""
+    paths = [table] if days is None else [f"{table}/day={day}" for day in days]
+    parts = spark.read.schema(INTERVAL_COUNTS).option("basePath", table).parquet(*paths)
+    return parts.groupBy("window_start").agg(F.sum("n").alias("n"))
 
 
 def stored_trip_items(trip_items: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def test_print_shows_every_row(spark, capsys):
 
 
 def test_interval_counts_span_triggers_and_stops(spark, scratch):
-    landing, ckpt = os.path.join(scratch, "lines"), os.path.join(scratch, "ckpt")
+    landing, table, ckpt = (os.path.join(scratch, name) for name in ("lines", "counts", "ckpt"))
     os.makedirs(landing)
     seen = []
 
@@ -66,15 +66,19 @@ def test_interval_counts_span_triggers_and_stops(spark, scratch):
 
     def run(since=None):
         jobs.interval_line_count_job(
-            spark, landing, ckpt, since=since, trigger="available_now", max_files_per_trigger=1,
-            sink=lambda df, _: seen.append([r.n for r in df.orderBy("window_start").collect()])).awaitTermination()
+            spark, landing, table, ckpt, since=since, trigger="available_now", max_files_per_trigger=1,
+            sink=lambda df, _: seen.append([r.n for r in df.collect()])).awaitTermination()
+        return [r.n for r in jobs.read_interval_counts(spark, table).orderBy("window_start").collect()]
 
     start = (T0 // 10) * 10
     land("old.txt", start - 100)
     land("a.txt", start + 1)
     land("b.txt", start + 2)
-    run(dt.datetime.fromtimestamp(start, dt.timezone.utc))
-    assert seen[-1] == [4]
+    assert run(dt.datetime.fromtimestamp(start, dt.timezone.utc)) == [4]
+    assert seen == [[2], [4]]
     land("c.txt", start + 25)  # while the job is stopped
-    run()
-    assert seen[-1] == [4, 2]
+    assert run() == [4, 2]
+    land("d.txt", start + 3)  # older than what was counted last
+    assert run() == [6, 2]
+    assert seen == [[2], [4], [2], [6]]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
