@@ -29,6 +29,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Version numbers of a keyed table that were completely written."""
     fs, root, jvm = _fs(spark, table)

@@ -27,18 +27,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.functions import parse_number, parse_whole
+from tarmac.functions import month_number, parse_number, parse_whole
 from tarmac.plans.delays import route_delay_sums, route_means
 from tarmac.plans.lines import interval_line_count, line_frequency, rank_lines
 from tarmac.plans.normalize import normalize_flights
 from tarmac.plans.operations import daily_disruptions, disruption_alerts
 from tarmac.plans.passengers import airport_passenger_totals, largest_first
 from tarmac.plans.punctuality import airport_item_counts, carrier_counts, rank_airport_items, rank_carriers
-from tarmac.plans.quality import record_digest
+from tarmac.plans.quality import first_deliveries
 from tarmac.plans.traffic import endpoint_counts, rank_airports
 from tarmac.plans.trips import as_trips, best_legs, pair_legs, route_legs, trip_legs
+from tarmac.session import stored
 from tarmac.sources.readers import read_flight_files, read_line_files, read_new_line_files, read_segment_files
 from tarmac.sources.sinks import (
+    exists,
     print_result,
     read_keyed,
     remembered,
@@ -330,26 +332,38 @@ def read_trip_store(spark: SparkSession, table: str) -> DataFrame:
     return df.drop("prior")
 
 
+FIRST_FLIGHTS = ("record binary, origin string, dest string, carrier string, flight_date date, dep_time string, "
+                 "dep_delay double, arr_delay double, source_file string, file_modified_at timestamp")
+
+
 def stream_dedup_flights(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                         trigger: str | None = None, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                         trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Appends each flight record to the canonical flights table at
     ``output`` (Parquet) only the first time it arrives.
 
-    Digests of the records seen are kept in the streaming state store across triggers
-    and restarts. Files are taken in landing order, one per trigger by
-    default, so the first arriving copy is the one kept; repeats within one
-    file are identical.
+    Of a trigger's copies of a record the earliest is kept, ties by file name. The
+    table itself remembers the records of earlier triggers by their digests: copies of
+    a record have the same flight date, so a trigger reads the digests of the months
+    its own flights are from, however long the history. A replayed trigger replaces
+    what it wrote. Read the table with ``read_first_flights``.
     """
-    raw = read_flight_files(spark, landing, True, max_files_per_trigger)
-    firsts = raw.withColumn("record", record_digest(raw)).dropDuplicates(["record"])
-    canonical = normalize_flights(firsts, extra=["source_file", "file_modified_at"])
-    writer = (canonical.writeStream.outputMode("append").format("parquet")
-              .option("path", output).option("checkpointLocation", checkpoint).queryName("stream_dedup_flights"))
-    if trigger == "available_now":
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        firsts = stored(first_deliveries(batch).withColumn("month", F.coalesce(month_number("flight_date"), F.lit(0))))
+        if exists(batch.sparkSession, output):
+            known = batch.sparkSession.read.schema(f"{FIRST_FLIGHTS}, month int, batch bigint").parquet(output)
+            months = F.broadcast(firsts.select("month").distinct())
+            seen = known.where(F.col("batch") < batch_id).join(months, "month", "left_semi").select("record")
+            firsts = firsts.join(seen, "record", "left_anti")
+        (firsts.withColumn("batch", F.lit(batch_id).cast("long")).hint("rebalance", "month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch").parquet(output))
+
+    return on_batch(read_flight_files(spark, landing, True, max_files_per_trigger), append, checkpoint, "append",
+                    trigger, "stream_dedup_flights")
+
+
+def read_first_flights(spark: SparkSession, output: str) -> DataFrame:
+    """The flights that ``stream_dedup_flights`` passed on, with the columns of ``dedup_flights``."""
+    return spark.read.schema(f"{FIRST_FLIGHTS}, month int, batch bigint").parquet(output).drop("record", "month", "batch")
 
 
 def windowed_route_delay_job(spark: SparkSession, landing: str, table: str, checkpoint: str,

@@ -9,7 +9,7 @@ import pytest
 from compare import duck, same_rows
 from tarmac.plans import reference_sql, sql_names
 
-MODULES = ["delays", "lines", "network", "normalize", "operations", "passengers", "punctuality", "quality", "traffic", "trips"]
+MODULES = ["delays", "lines", "network", "normalize", "operations", "passengers", "punctuality", "quality", "repairs", "traffic", "trips"]
 
 
 def runner(name):
