@@ -105,6 +105,14 @@ MENTIONING = [
     "The {} is one of many licenses.", "Many projects prefer the {} to others.", "What does the {} allow?",
     "A short history of the {} and its authors.", "She compared the {} with other licenses.",
 ]
+#: Sentences that deny a licence, and words that turn a declaration into a denial.
+DENYING = ["It does not use the {}.", "You cannot use it under the terms of the {}.", "These files are under no {}, nor is the source."]
+DENIALS = ["not", "never", "no longer", "isn't", "aren't", "wasn't", "cannot be"]
+DENIES = frozenset("not no never nor cannot isn wasn aren".split())
+#: Words of which a declaration holds at least one, unless it is little more than the licence's name.
+DECLARES = frozenset(
+    "under licensed released distributed governed subject permitted granted redistribute redistribution required "
+    "spdx-license-identifier".split())
 UNKNOWN = "unknown"
 WORD = re.compile(r"[a-z][a-z-]*|[0-9]+(?:\.[0-9]+)*")
 
@@ -126,26 +134,37 @@ def _declaring(family: str, rng: random.Random) -> str:
         rng.choice(DECLARING).format(rng.choice(full)))
 
 
+def _denied(declaration: str, rng: random.Random) -> str:
+    """The declaration with a word that denies it among its first ones."""
+    words = declaration.split()
+    words.insert(rng.randint(0, 2), rng.choice(DENIALS))
+    return " ".join(words)
+
+
 class LicenseModel:
     """The trained weights, their vocabulary and the calibrated threshold."""
 
-    def __init__(self, ordinary: list[str], copies: int = 40, steps: int = 300, seed: int = 11):
+    def __init__(self, ordinary: list[str], copies: int = 40, steps: int = 800, seed: int = 11):
         rng = random.Random(seed)
         self.families = [UNKNOWN, *NAMES]
         self.notices = {family: [_grams(n) for n in [
             *NOTICES.get(family, []), *full, *(f"{before} {name}" for name in short for before in (
                 "under", "under the", "license", "SPDX-License-Identifier"))]] for family, (full, short) in NAMES.items()}
-        wordings = frozenset().union(*(_grams(d.format("")) for d in DECLARING + MENTIONING))
+        wordings = frozenset().union(*(_grams(d.format("")) for d in DECLARING + MENTIONING + DENYING + DENIALS))
         vocabulary = sorted(wordings.union(*(g for of in self.notices.values() for g in of)), key=str)
         # What most families' notices hold tells nothing about the family.
         inside = [frozenset().union(*of) | wordings for of in self.notices.values()]
         self.telling = {g: float(np.log(len(inside) / sum(g in of for of in inside))) for g in vocabulary}
+        self.longest = max(len(WORD.findall(n)) for of in NOTICES.values() for n in of)
         self.column = {gram: i for i, gram in enumerate(vocabulary)}
         # Parts of notices that name no licence belong to the unknown class.
         fragments = [" ".join(rng.sample(n.split(), 3)) for of in NOTICES.values() for n in of for _ in range(copies // 4)]
-        mentions = [rng.choice(MENTIONING).format(rng.choice(full)) for full, _ in NAMES.values() for _ in range(copies)]
+        mentions = [rng.choice(wording).format(rng.choice(full + short)) for full, short in NAMES.values()
+                    for wording, times in ((MENTIONING, copies), (DENYING, copies)) for _ in range(times)]
         declared = [(_declaring(family, rng), i) for i, family in enumerate(NAMES, 1) for _ in range(6 * copies)]
-        examples = [(t, 0) for t in ordinary + fragments + mentions] + declared + [
+        short = [n for of in NOTICES.values() for n in of if "under" in n and len(n.split()) < 15]
+        denied = [_denied(text, rng) for text in [text for text, _ in declared] + short * copies if "under" in text]
+        examples = [(t, 0) for t in ordinary + fragments + mentions + denied] + declared + [
             (_varied(n, rng), self.families.index(family)) for family, of in NOTICES.items() for n in of for _ in range(copies)]
         rng.shuffle(examples)
         x = np.zeros((len(examples), len(vocabulary) + 1), np.float32)
@@ -178,8 +197,14 @@ class LicenseModel:
             return UNKNOWN, float(chance[best])
         found = _grams(paragraph)
         weigh = lambda grams: sum(self.telling[g] for g in grams)
-        match = max(weigh(found & notice) / weigh(notice) for notice in self.notices[self.families[best]])
-        return (self.families[best] if match >= least_match else UNKNOWN), float(chance[best])
+        match, notice = max(((weigh(found & n) / weigh(n), n) for n in self.notices[self.families[best]]), key=lambda x: x[0])
+        others = sum(isinstance(g, str) for g in found - notice)
+        declared = match >= least_match and (others <= 2 or not DECLARES.isdisjoint(found))
+        return (self.families[best] if declared else UNKNOWN), float(chance[best])
+
+    def speaks_of_licenses(self, line: str) -> bool:
+        """Whether the line could be a part of a notice."""
+        return any(g in self.column for g in _grams(line))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -188,14 +213,32 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def notices_in(text: str | None, model: LicenseModel) -> list[tuple[str, float]]:
-    """Every notice in ``text``: a line, or a line with the next one where
-    neither is a notice alone, as notices are often wrapped."""
-    lines = [line for line in (text or "").split("\n") if line.strip()]
-    found = [model.classify(line) for line in lines]
-    for i, pair in enumerate(zip(lines, lines[1:])):
-        if found[i][0] == found[i + 1][0] == UNKNOWN and found[i][1] + found[i + 1][1] > 0:
-            found.append(model.classify(" ".join(pair)))
-    return [x for x in found if x[0] != UNKNOWN]
+    """Every notice in ``text``, from first to last.
+
+    A notice is a line, or several lines of one paragraph, as notices are often
+    wrapped. Lines are joined until they are a notice, or hold as many words as the
+    longest one before the last of them. An empty line ends a paragraph.
+    """
+    lines = (text or "").split("\n")
+    alone = [model.classify(line) for line in lines]
+    found, at = [], 0
+    while at < len(lines):
+        verdict, end = alone[at], at + 1
+        words = len(WORD.findall(lines[at].lower()))
+        while (verdict[0] == UNKNOWN and end < len(lines) and alone[end][0] == UNKNOWN and words < model.longest
+               and model.speaks_of_licenses(lines[end - 1]) and model.speaks_of_licenses(lines[end])):
+            words += len(WORD.findall(lines[end].lower()))
+            end += 1
+            verdict = model.classify(" ".join(lines[at:end]))
+        if verdict[0] == UNKNOWN:
+            at += 1
+            continue
+        # A sentence that began on the line before may deny what follows.
+        begun = re.split(r"[.!?:;]", lines[at - 1])[-1] if at else ""
+        if DENIES.isdisjoint(WORD.findall(begun.lower())) or model.classify(" ".join([begun, *lines[at:end]]))[0] != UNKNOWN:
+            found.append(verdict)
+        at = end
+    return found
 
 
 def learn(docs: DataFrame, sample_docs: int = 400, most_lines: int = 2000, seed: int = 5) -> LicenseModel:

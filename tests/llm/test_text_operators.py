@@ -15,7 +15,7 @@ from corpus_pipeline import keep_known_languages
 from corpus_samples import table, vocabulary
 from tarmac.llm.byte_pairs import BytePairs, SPLIT, token_digests
 from tarmac.llm.language_id import identify, learn_filter
-from tarmac.llm.licenses import LicenseModel, scan
+from tarmac.llm.licenses import LicenseModel, notices_in, scan
 from tarmac.llm.perplexity import Model, count_pairs, judge, log_perplexity
 from tarmac.llm.personal_data import personal_spans, redacted_documents
 from tarmac.llm.quality_rules import quality_verdicts, text_measures
@@ -175,6 +175,39 @@ def test_notices_in_other_words():
     assert {text: model.classify(text)[0] for text in want} == want
 
 
+def test_notices_are_told_from_mentions_and_denials():
+    """None of these sentences, made up for the test, is among those the model learns from."""
+    declared = {
+        "Our tool is provided under the Apache License 2.0.": "Apache-2.0", "Photos are licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND",
+        "You can use these scripts under the terms of the MIT license.": "MIT", "MIT License": "MIT", "License: Apache-2.0": "Apache-2.0",
+        "Copyright 2021 The Authors. Licensed under the GNU GPL.": "GPL", "SPDX-License-Identifier: LGPL-2.1": "LGPL",
+        "This file is subject to the Mozilla Public License, version 2.0.": "MPL-2.0",
+        "This server is released under the GNU Affero General Public License v3.0.": "AGPL",
+        "Text of this wiki is available under CC BY-SA 3.0": "CC-BY-SA",
+    }
+    others = [
+        "Not licensed under the Apache License, Version 2.0.", "This project does not use the MIT License.", "MIT is a university.",
+        "I read about the MIT License yesterday.", "The module was never licensed under the GNU General Public License.",
+        "Our firm no longer ships anything under the BSD License.", "These photos are not shared under CC BY-SA 4.0.",
+        "He wrote an essay on the Mozilla Public License in 2004.", "Which projects chose the Apache License 2.0 last year?",
+    ]
+    rng = random.Random(6)
+    model = LicenseModel([" ".join(rng.choices(["this", "work", "under", "the", "use", "terms", "not", "river"], k=9)) for _ in range(300)])
+    assert {text: model.classify(text)[0] for text in declared} == declared
+    assert {model.classify(text)[0] for text in others} == {"unknown"}
+
+
+def test_notices_wrapped_over_many_lines():
+    model = LicenseModel(["the river runs under the bridge", "not a word of this work"] * 50)
+    grant = ("# Permission is hereby granted, free\n# of charge, to any person obtaining\n# a copy of this software and\n"
+             "# associated documentation files (the \"Software\"), to\n# deal in the Software without restriction")
+    found = lambda text: [family for family, _ in notices_in(text, model)]
+    assert found(f"the river\n{grant}\nthe bridge\nLicensed under CC BY 4.0.") == ["MIT", "CC-BY"]
+    assert found("Licensed\nunder the\nApache License,\nVersion\n2.0.") == ["Apache-2.0"]
+    assert found("Not licensed\nunder the\nApache License,\nVersion\n2.0.") == []
+    assert found("Licensed under the Apache\n\nof the river") == []
+
+
 def test_word_pairs_are_counted_whole_however_few_a_task_may_hold(table):
     rng = random.Random(4)
     texts = [" ".join(rng.choices(["a", "b", "c", "é", "漢"], k=rng.randrange(9))) for _ in range(60)] + [None, ""]
