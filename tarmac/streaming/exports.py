@@ -107,5 +107,5 @@ def keyed_store_export_job(spark: SparkSession, landing: str, requests: DataFram
         send(found.join(before, F.col("trip") == F.col("stored_trip"), "left").where(better).select(*TRIP_COLUMNS),
              "trip", "trips")
 
-    return [on_batch(counts, export_counts, f"{checkpoint}/counts", "complete", trigger, "export_counts"),
-            on_batch(best, export_trips, f"{checkpoint}/trips", "complete", trigger, "export_trips")]
+    return [on_batch(counts, export_counts, f"{checkpoint}/counts", "complete", trigger, "export_counts", hold=False),
+            on_batch(best, export_trips, f"{checkpoint}/trips", "complete", trigger, "export_trips", hold=False)]
