@@ -9,6 +9,7 @@ from tarmac.sources.sinks import (
     upsert_by_key,
     upsert_keep_min,
     upsert_ranked_lists,
+    write_changes,
     write_csv_snapshot,
 )
 
@@ -76,3 +77,17 @@ def test_ranked_lists_hold_items_in_rank_order(spark, scratch):
                         table, "airport", "carrier", "top_carriers")
     got = {r.airport: list(r.top_carriers) for r in read_keyed(spark, table).collect()}
     assert got == {"AAA": ["DL", "UA", "AA"], "BBB": ["B6"]}
+
+
+def test_changes_are_written_alone_and_read_with_the_rest(spark, scratch):
+    table, schema = f"{scratch}/table", "a string, b string, n int"
+    rows = lambda *values: spark.createDataFrame(list(values), schema)
+    read = lambda: {tuple(r) for r in read_keyed(spark, table).collect()}
+    write_changes(rows(("x", None, 1), ("y", "q", 2)), table, ["a", "b"])
+    write_changes(rows(("x", None, 3)), table, ["a", "b"])
+    assert read() == {("x", None, 3), ("y", "q", 2)}
+    assert spark.read.parquet(f"{table}/changes/v=00000002").count() == 1
+    upsert_by_key(rows(("y", "q", 4), ("z", "q", 5)), table, ["a", "b"])
+    assert read() == {("x", None, 3), ("y", "q", 4), ("z", "q", 5)}
+    write_changes(rows(("z", "q", None)), table, ["a", "b"])
+    assert read() == {("x", None, 3), ("y", "q", 4), ("z", "q", None)}
