@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tarmac.sources.schemas import FLIGHT_SCHEMA, SEGMENT_SCHEMA
 
 ANY_AGE = "36500d"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,6 +72,17 @@ def _with_ingest(df: DataFrame, fields, root: str | None) -> DataFrame:
     )
 
 
+def _list_in_few_tasks(spark: SparkSession) -> None:
+    """Lets Spark look up many files in each task, unless the session sets a number itself.
+
+    A trigger looks up each of its files again. By default each has a task of its own,
+    which takes far longer than reading a small file. Streams read the setting from the
+    session while they run, so it stays set.
+    """
+    if spark.conf.get(LISTING_TASKS) == "10000":
+        spark.conf.set(LISTING_TASKS, str(max(32, spark.sparkContext.defaultParallelism)))
+
+
 def _file_reader(spark, streaming: bool, max_files_per_trigger: int | None):
     """Every file under a folder at any depth, whatever its name or ending.
 
@@ -79,6 +91,7 @@ def _file_reader(spark, streaming: bool, max_files_per_trigger: int | None):
     """
     reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", True)
     if streaming:
+        _list_in_few_tasks(spark)
         reader = reader.option("maxFileAge", ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

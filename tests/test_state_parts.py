@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tarmac.sources.readers import LISTING_TASKS, read_line_files
 from tarmac.sources.schemas import SEGMENT_FIELDS
 from tarmac.streaming.jobs import SMALL_STATE, airport_passengers_job
 
@@ -32,3 +33,14 @@ def test_sorted_result_updates_a_small_state_once(spark, scratch, many_parts):
     state = query.recentProgress[0].stateOperators[0]
     assert (state.numRowsUpdated, state.numShufflePartitions) == (2, SMALL_STATE)
     assert spark.conf.get(PARTS) == many_parts
+
+
+def test_streams_look_up_many_files_in_a_task(spark, scratch):
+    before = spark.conf.get(LISTING_TASKS)
+    try:
+        for own, used in (("10000", str(max(32, spark.sparkContext.defaultParallelism))), ("7", "7")):
+            spark.conf.set(LISTING_TASKS, own)
+            read_line_files(spark, scratch, streaming=True)
+            assert spark.conf.get(LISTING_TASKS) == used
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
