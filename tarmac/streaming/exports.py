@@ -34,7 +34,7 @@ from tarmac.plans.trips import (
 from tarmac.session import stored
 from tarmac.sources.readers import read_flight_files
 from tarmac.sources.sinks import read_items, read_keyed, seed_keyed, upsert_by_key, write_items
-from tarmac.streaming.jobs import on_batch
+from tarmac.streaming.jobs import SMALL_STATE, on_batch
 
 #: The store's table for each kind of item.
 TABLES = {"carriers": "2_1", "destinations": "2_2", "route_delays": "2_4", "trips": "3_2"}
@@ -107,5 +107,5 @@ def keyed_store_export_job(spark: SparkSession, landing: str, requests: DataFram
         send(found.join(before, F.col("trip") == F.col("stored_trip"), "left").where(better).select(*TRIP_COLUMNS),
              "trip", "trips")
 
-    return [on_batch(counts, export_counts, f"{checkpoint}/counts", "complete", trigger, "export_counts", hold=False),
-            on_batch(best, export_trips, f"{checkpoint}/trips", "complete", trigger, "export_trips", hold=False)]
+    return [on_batch(counts, export_counts, f"{checkpoint}/counts", "complete", trigger, "export_counts", SMALL_STATE, hold=False),
+            on_batch(best, export_trips, f"{checkpoint}/trips", "complete", trigger, "export_trips", SMALL_STATE, hold=False)]

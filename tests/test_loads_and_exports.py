@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from handmade import FLIGHTS, SEGMENTS, rows_by_number, write_flights, write_segments
 from tarmac.plans.quality import read_clean, read_quarantine
 from tarmac.streaming.exports import keyed_store_export_job
+from tarmac.streaming.jobs import SMALL_STATE
 from tarmac.streaming.loads import delivery_load_job, read_ledger
 
 T0 = time.time() - 3600
@@ -121,3 +122,18 @@ def test_load_resumes_between_two_writes(spark, scratch):
     assert read_clean(spark, f"{tables}/flights").count() == 3
     reasons = [r.reason for r in read_quarantine(spark, f"{tables}/flights").collect()]
     assert sorted(reasons) == sorted(["bad_date", "bad_dest", "bad_carrier", "bad_dep_delay"] * 2)
+
+
+def test_export_keeps_its_state_in_few_parts(spark, scratch):
+    landing, state, ckpt, root = (os.path.join(scratch, d) for d in ("landing", "state", "ckpt", "store"))
+    os.makedirs(root)
+    requests = spark.createDataFrame([("AAA", "BBB", "CCC")], "start_airport string, via_airport string, end_airport string")
+    write_flights(os.path.join(landing, "1.csv"), rows_by_number(1, 2, 3), mtime=T0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        for query in keyed_store_export_job(spark, landing, requests, partial(Store, root), state, ckpt, trigger="available_now"):
+            query.awaitTermination()
+            assert query.recentProgress[0].stateOperators[0].numShufflePartitions == SMALL_STATE
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
