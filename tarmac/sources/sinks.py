@@ -13,7 +13,8 @@ as versions of its folder ``changes``. ``read_keyed`` gives the last row of each
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from operator import and_
 
@@ -37,22 +38,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of a keyed table that were completely written."""
+def _version_numbers(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of all version folders, complete or not, newest first.
+
+    A table has a version for each trigger of its stream, so their names are fetched
+    in one call, not in several for each."""
     fs, root, jvm = _fs(spark, table)
     if not fs.exists(root):
         return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            try:
-                n = int(name[len(VERSION_PREFIX):])
-            except ValueError:
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(n)
-    return sorted(out)
+    listed = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 1)
+    listed[0] = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(root))
+    paths = jvm.java.util.Arrays.deepToString(listed)
+    return sorted({int(n) for n in re.findall(rf"/{VERSION_PREFIX}([0-9]+)(?=, |\])", paths)}, reverse=True)
+
+
+def _complete(spark: SparkSession, table: str, numbers: Iterable[int]) -> Iterator[int]:
+    """Those of ``numbers`` that were completely written, each looked up when it is asked for."""
+    return (n for n in numbers if exists(spark, f"{_version_path(table, n)}/_SUCCESS"))
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers of a keyed table that were completely written."""
+    return sorted(_complete(spark, table, _version_numbers(spark, table)))
+
+
+def newest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """The newest completely written version, numbered below ``before`` if that is given."""
+    numbers = _version_numbers(spark, table)
+    return next(_complete(spark, table, (n for n in numbers if before is None or n < before)), None)
 
 
 def _version_path(table: str, n: int) -> str:
@@ -65,16 +78,17 @@ def _changes(table: str) -> str:
 
 def _next_version(spark: SparkSession, table: str) -> int:
     """Whole versions and changes are numbered in one row."""
-    return max(committed_versions(spark, table) + committed_versions(spark, _changes(table)), default=0) + 1
+    return max(newest_version(spark, table) or 0, newest_version(spark, _changes(table)) or 0) + 1
 
 
 def read_keyed(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
     """The newest committed version of a keyed table, with all changes made since, or
     None if there is none."""
-    versions = committed_versions(spark, table)
-    whole = spark.read.parquet(_version_path(table, versions[-1])) if versions else None
+    newest = newest_version(spark, table)
+    whole = None if newest is None else spark.read.parquet(_version_path(table, newest))
     folder = _changes(table)
-    later = [_version_path(folder, n) for n in committed_versions(spark, folder) if not versions or n > versions[-1]]
+    numbers = [n for n in _version_numbers(spark, folder) if newest is None or n > newest]
+    later = [_version_path(folder, n) for n in _complete(spark, folder, numbers)]
     if later:
         last = spark.read.option("basePath", folder).parquet(*later).groupBy("key").agg(F.max_by("row", "v").alias("row"))
         rows = last.select("row.*")
@@ -86,8 +100,8 @@ def read_keyed(spark: SparkSession, table: str, schema: str | None = None) -> Da
 
 def read_version_before(spark: SparkSession, table: str, n: int) -> DataFrame | None:
     """The newest committed version numbered below ``n``, or None if there is none."""
-    versions = [v for v in committed_versions(spark, table) if v < n]
-    return spark.read.parquet(_version_path(table, versions[-1])) if versions else None
+    newest = newest_version(spark, table, before=n)
+    return None if newest is None else spark.read.parquet(_version_path(table, newest))
 
 
 def write_version(df: DataFrame, table: str, n: int | None = None) -> int:
@@ -160,7 +174,7 @@ def upsert_ranked_lists(ranked: DataFrame, table: str, key: str, item: str, name
 def seed_keyed(df: DataFrame, table: str, prior: str | None = None) -> int | None:
     """Writes ``df`` as the first version of a keyed table if the table has no
     committed version yet (rows marked ``prior`` when a name is given)."""
-    if committed_versions(df.sparkSession, table):
+    if newest_version(df.sparkSession, table) is not None:
         return None
     if prior:
         df = df.withColumn(prior, F.lit(True))
