@@ -2,11 +2,14 @@
 
 import datetime as dt
 import os
+from contextlib import nullcontext
 
 import pytest
+from handmade import rows_by_number, write_flights
 
 from tarmac.sources.readers import LISTING_TASKS, read_line_files
 from tarmac.sources.schemas import SEGMENT_FIELDS
+from tarmac.streaming import jobs
 from tarmac.streaming.jobs import (
     SMALL_STATE,
     airport_passengers_job,
@@ -14,6 +17,7 @@ from tarmac.streaming.jobs import (
     line_frequency_job,
     line_state,
     top_lines_job,
+    two_leg_connections_job,
 )
 
 PARTS = "spark.sql.shuffle.partitions"
@@ -81,3 +85,30 @@ def test_streams_look_up_many_files_in_a_task(spark, scratch):
             assert spark.conf.get(LISTING_TASKS) == used
     finally:
         spark.conf.set(LISTING_TASKS, before)
+
+
+@pytest.fixture(params=["RocksDB", "HDFSBacked"])
+def kind_of_store(spark, request):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, f"org.apache.spark.sql.execution.streaming.state.{request.param}StateStoreProvider")
+    yield
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize("resumed", [False, True])
+def test_joined_legs_share_a_store_unless_a_job_resumes_with_more(spark, scratch, monkeypatch, kind_of_store, resumed):
+    def run():
+        two_leg_connections_job(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint",
+                                "AAA", "BBB", "CCC", trigger="available_now").awaitTermination()
+
+    write_flights(f"{scratch}/landing/a.csv", rows_by_number(1))
+    with monkeypatch.context() as m:
+        if resumed:
+            m.setattr(jobs, "joint_stores", lambda spark: nullcontext())
+        run()
+    write_flights(f"{scratch}/landing/b.csv", rows_by_number(5))
+    run()
+    assert [row.total_delay for row in spark.read.parquet(f"{scratch}/out").collect()] == [5]
+    stores = [entry.name for entry in os.scandir(f"{scratch}/checkpoint/state/0/0") if not entry.name.startswith("_") and entry.is_dir()]
+    assert len(stores) == (4 if resumed else 0)
